@@ -148,15 +148,18 @@ def approx_most_visited_pages_job(spark: SparkSession, data_dir: str,
 
 def incremental_user_page_stats_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                                     more_than: int = DEFAULT_MORE_THAN,
-                                    min_users: int = DEFAULT_MIN_USERS) -> DataFrame:
-    """Merge the log into a stored per-user-page table one landing day at a time.
-
-    Re-running with the same ``store_dir`` resumes after the last merged day and
-    never merges a ``(log_file, line_no)`` twice.  Returns the stored table.
+                                    min_users: int = DEFAULT_MIN_USERS,
+                                    days_per_batch: int = 7) -> DataFrame:
+    """Merge the log into a stored per-user-page table, a week of landings at a time.
+
+    Batches are whole landing days in landed_at order (``days_per_batch`` = 1
+    gives a daily load).  Re-running with the same ``store_dir`` resumes after
+    the last merged batch and never merges a ``(log_file, line_no)`` twice.
+    Returns the stored table.
     """
     from kinsight.streaming.visit_stats import VisitStatsStore, merge_in_landing_order
 
     store = VisitStatsStore(spark, store_dir or fresh_output_dir(spark, "user_page_stats_store"),
-                            more_than, min_users)
-    merge_in_landing_order(spark, _visits(spark, data_dir), store)
+                            more_than, min_users, tables=("user_page_stats",))
+    merge_in_landing_order(spark, _visits(spark, data_dir), store, days_per_batch)
     return store.table("user_page_stats")

@@ -101,10 +101,11 @@ class SnapshotStore:
             df.write.parquet(path)
             part_paths[table] = [path]
         version = self.version() + 1
-        row = [(version, batch_key, json.dumps(snap_paths), json.dumps(part_paths))]
-        (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
+        row = (version, batch_key, json.dumps(snap_paths), json.dumps(part_paths))
+        (self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
          .write.json(f"{self.root}/_log/{version:010d}"))
-        self._log_rows = None
+        # our own commit is now durable; extend the cached log instead of re-listing it
+        self._log_rows = self._log() + [T.Row(**dict(zip(_LOG_SCHEMA.names, row)))]
         return version
 
 

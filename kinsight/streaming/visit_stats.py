@@ -21,6 +21,8 @@ union-and-regroup of the old snapshot with the batch's partial aggregate
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +53,15 @@ LEDGER = T.StructType([T.StructField("log_file", T.StringType()), T.StructField(
 class VisitStatsStore(SnapshotStore):
     """Stored visit statistics, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, more_than: int = 1, min_users: int = 6):
+    def __init__(self, spark: SparkSession, root: str, more_than: int = 1, min_users: int = 6,
+                 tables: tuple[str, ...] = tuple(SCHEMAS)):
         super().__init__(spark, root)
         self.more_than = more_than
         self.min_users = min_users
+        unknown = set(tables) - set(SCHEMAS)
+        if unknown or "user_page_stats" not in tables:
+            raise ValueError(f"tables must include user_page_stats and come from {sorted(SCHEMAS)}")
+        self.tables = tuple(tables)
 
     def table(self, name: str) -> DataFrame:
         return self.snapshot(name, SCHEMAS[name])
@@ -69,52 +76,72 @@ class VisitStatsStore(SnapshotStore):
         old = self.table("user_page_stats")
         delta = (new.groupBy(*PAIR)
                  .agg(F.count(F.lit(1)).alias("n_visits"), F.sum("dwell").alias("total_dwell")))
-        flagged = (delta.join(old.select(*PAIR, F.lit(False).alias("_known")), PAIR, "left")
-                   .withColumn("_fresh", F.col("_known").isNull().cast("long"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        if self.tables == ("user_page_stats",):
+            flagged = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            flagged = (delta.join(old.select(*PAIR, F.lit(False).alias("_known")), PAIR, "left")
+                       .withColumn("_fresh", F.col("_known").isNull().cast("long"))
+                       .persist(StorageLevel.MEMORY_AND_DISK))
         stats = (old.unionByName(flagged.select(*SCHEMAS["user_page_stats"].names))
                  .groupBy(*PAIR)
-                 .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        pages = (self.table("page_stats").unionByName(
-            flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
-                                           F.sum("_fresh").alias("n_users")))
-                 .groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
-                                         F.sum("n_users").alias("n_users")))
-        users = (self.table("pages_per_user").unionByName(
-            flagged.groupBy("user_id").agg(F.sum("_fresh").alias("n_pages")))
-                 .groupBy("user_id").agg(F.sum("n_pages").alias("n_pages")))
-        touched = flagged.select("user_id").distinct()
-        top_pages = (self.table("top_page_per_user").join(touched, "user_id", "left_anti")
-                     .unionByName(V.top_page_per_user(stats.join(touched, "user_id", "left_semi"),
-                                                      self.more_than)))
+                 .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell")))
+        if len(self.tables) > 1:
+            stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+        def pages() -> DataFrame:
+            return (self.table("page_stats").unionByName(
+                flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
+                                               F.sum("_fresh").alias("n_users")))
+                    .groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
+                                            F.sum("n_users").alias("n_users")))
+
+        def users() -> DataFrame:
+            return (self.table("pages_per_user").unionByName(
+                flagged.groupBy("user_id").agg(F.sum("_fresh").alias("n_pages")))
+                    .groupBy("user_id").agg(F.sum("n_pages").alias("n_pages")))
+
+        def top_pages() -> DataFrame:
+            touched = flagged.select("user_id").distinct()
+            return (self.table("top_page_per_user").join(touched, "user_id", "left_anti")
+                    .unionByName(V.top_page_per_user(stats.join(touched, "user_id", "left_semi"),
+                                                     self.more_than)))
+
+        derived = {
+            "user_page_stats": lambda: stats,
+            "page_stats": pages,
+            "pages_per_user": users,
+            "top_page_per_user": top_pages,
+            "top_user": lambda: V.top_user_by_distinct_pages(users()),
+            "most_visited_pages": lambda: V.most_visited_pages(pages(), self.min_users),
+        }
         try:
-            self.commit(batch_key, snapshots={
-                "user_page_stats": stats,
-                "page_stats": pages,
-                "pages_per_user": users,
-                "top_page_per_user": top_pages,
-                "top_user": V.top_user_by_distinct_pages(users),
-                "most_visited_pages": V.most_visited_pages(pages, self.min_users),
-            }, parts={"ledger": new.select(*KEY)})
+            self.commit(batch_key, snapshots={name: derived[name]() for name in self.tables},
+                        parts={"ledger": new.select(*KEY)})
         finally:
             for df in (new, flagged, stats):
                 df.unpersist()
         return True
 
 
-def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitStatsStore) -> VisitStatsStore:
-    """Merge ``visits`` into ``store`` one landing day at a time, oldest first.
+def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitStatsStore,
+                           days_per_batch: int = 1) -> VisitStatsStore:
+    """Merge ``visits`` into ``store`` in landing order, ``days_per_batch`` UTC days at a time.
 
-    A batch is every row that landed on one UTC day, so batches hold whole log
-    files.  Days merged before (an earlier, interrupted run) are skipped.  The
-    list of days is small (one entry per calendar day) and is the only thing
-    brought to the driver.
+    All rows of a log file land at the same instant, so every batch holds whole
+    files.  Batches merged before (an earlier, interrupted run) are skipped.
+    The list of landing days is small (one entry per calendar day) and is the
+    only thing brought to the driver.
     """
     day = F.to_date("landed_at")
     days = [r[0] for r in visits.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        store.merge(f"day-{d.isoformat()}", visits.where(day == F.lit(d)))
+    for i in range(0, len(days), days_per_batch):
+        group = days[i:i + days_per_batch]
+        key = f"days-{group[0].isoformat()}-{group[-1].isoformat()}"
+        start = datetime.datetime.combine(group[0], datetime.time.min, datetime.timezone.utc)
+        end = datetime.datetime.combine(group[-1] + datetime.timedelta(days=1), datetime.time.min,
+                                        datetime.timezone.utc)
+        # a plain range on the column reaches the Parquet reader as a pushed filter
+        landed = F.col("landed_at")
+        store.merge(key, visits.where((landed >= F.lit(start)) & (landed < F.lit(end))))
     return store
 
 
