@@ -96,14 +96,16 @@ def classify_cousins(people: DataFrame, questions: DataFrame) -> DataFrame:
                          rel.alias("relation"))
 
 
-def kin_lookup(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def kin_lookup(people: DataFrame, max_links: int = MAX_LINKS, state: DataFrame | None = None) -> DataFrame:
     """Per person: full maternal chain and whether it is usable.
 
     ``person_id, chain, chain_ok``.  ``chain[1]`` is the mother and
     ``chain[2]`` the maternal grandmother (both through rows of ``people``),
-    so cousin classes and ancestry both come from this one table.
+    so cousin classes and ancestry both come from this one table.  ``state``
+    may be a shared ``resolve_chains(..., with_chain=True)`` result.
     """
-    state = resolve_chains(people, max_links, with_chain=True)
+    if state is None:
+        state = resolve_chains(people, max_links, with_chain=True)
     ok = (F.col("status") != F.lit(OPEN)) & (F.col("dist") <= F.lit(max_links))
     return state.select("person_id", "chain", ok.alias("chain_ok"))
 
@@ -137,7 +139,8 @@ def answer_questions(questions: DataFrame, lookup: DataFrame, max_links: int = M
         _on_chain(F.col("id2"), c1, F.col("chain_ok_1"), max_links).alias("id2_is_ancestor"))
 
 
-def is_ancestor(people: DataFrame, questions: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def is_ancestor(people: DataFrame, questions: DataFrame, max_links: int = MAX_LINKS,
+                state: DataFrame | None = None) -> DataFrame:
     """``question_id, id1, id2, is_ancestor``: is ``id1`` on the maternal chain of ``id2``?
 
     The chain's last id counts even when it has no row.  A null ``id1`` or an
@@ -145,7 +148,7 @@ def is_ancestor(people: DataFrame, questions: DataFrame, max_links: int = MAX_LI
     or loops.
     """
     q = distinct_questions(questions.select("question_id", "id1", "id2"))
-    lookup = kin_lookup(people, max_links).join(
+    lookup = kin_lookup(people, max_links, state).join(
         q.select(F.col("id2").alias("person_id")).distinct(), "person_id", "left_semi")
     side = _side(lookup, "_2", ["person_id", "chain", "chain_ok"])
     joined = q.join(side, F.col("id2") == F.col("person_id_2"), "left")

@@ -7,7 +7,8 @@ row of the person it points at and takes over that row's pointer, distance and
 status, so the distance covered doubles.  A chain of D links resolves in about
 log2(D) rounds, instead of D rounds for a generation-by-generation walk; each
 round is one equi-join of the open rows against the state and one checkpoint
-that cuts the lineage (written to the session's shared checkpoint folder).
+to the session's shared checkpoint folder, which cuts the lineage; the number
+of rows still open is observed while that checkpoint is written.
 
 A chain ends at a person with no recorded mother (a *root*) or at a mother id
 that has no row (*dangling*).  Chains longer than the allowed number of links,
@@ -22,7 +23,7 @@ that many ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +38,21 @@ class ChainTooDeepError(ValueError):
     """A maternal chain is longer than allowed, or loops."""
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+def _cut_and_count(df: DataFrame, still_moving: F.Column) -> tuple[DataFrame, int, int]:
+    """Checkpoint one round and count the rows still moving and still open, in one job.
+
+    The checkpoint goes to the session's shared checkpoint folder and cuts the
+    lineage, so a lost executor never forces earlier rounds to be recomputed;
+    the counts are an ``Observation`` collected while the checkpoint is written.
+    """
     from kinsight.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    seen = Observation()
+    counted = df.observe(seen, F.sum(still_moving.cast("long")).alias("moving"),
+                         F.sum((F.col("status") == F.lit(OPEN)).cast("long")).alias("open"))
+    cut = counted.checkpoint(eager=True)
+    return cut, seen.get["moving"] or 0, seen.get["open"] or 0
 
 
 def initial_state(people: DataFrame, with_chain: bool) -> DataFrame:
@@ -102,21 +112,21 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
     exceeds the number of open rows; whatever is still open then lies in a
     loop or leads into one, and its ``ptr`` is a member of that loop.
     """
-    state = _cut(initial_state(people, with_chain))
+    state = initial_state(people, with_chain)
     limit = max_links
     extended = False
+    moving = 1
     while True:
         active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
-        if state.where(active).isEmpty():
-            if not exhaustive or extended:
+        if moving == 0:
+            if not exhaustive or extended or n_open <= limit:
                 return state
-            n_open = state.where(F.col("status") == F.lit(OPEN)).count()
+            # every open chain consists of open rows only, so one that has
+            # covered more links than there are open rows must repeat a row
             extended = True
-            if n_open == 0 or n_open <= limit:
-                return state
             limit = n_open
-            continue
-        state = _cut(_jump(state, active, with_chain, max_links))
+            active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
+        state, moving, n_open = _cut_and_count(_jump(state, active, with_chain, max_links), active)
 
 
 def _overflow(max_links: int) -> F.Column:
@@ -166,14 +176,17 @@ def _root_rows(state: DataFrame, max_links: int) -> DataFrame:
     return state.where(F.col("status") == F.lit(ROOT))
 
 
-def root_descendants(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def root_descendants(people: DataFrame, max_links: int = MAX_LINKS,
+                     state: DataFrame | None = None) -> DataFrame:
     """Everyone under each root with their depth: ``root_id, root_name, person_id, depth``.
 
     Roots appear at depth 0.  People under a dangling mother id, or in a loop,
     belong to no root.  Fails when a chain under a root is longer than
-    ``max_links``.
+    ``max_links``.  ``state`` may be a result of ``resolve_chains(...,
+    exhaustive=True)`` computed once and shared by several operators.
     """
-    state = resolve_chains(people, max_links, exhaustive=True)
+    if state is None:
+        state = resolve_chains(people, max_links, exhaustive=True)
     return _root_rows(state, max_links).select(
         F.col("ptr").alias("root_id"), F.col("top_name").alias("root_name"),
         "person_id", F.col("dist").alias("depth"))
@@ -185,16 +198,18 @@ def roots(people: DataFrame) -> DataFrame:
         F.col("person_id").alias("root_id"), F.col("name").alias("root_name"))
 
 
-def descendant_counts(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def descendant_counts(people: DataFrame, max_links: int = MAX_LINKS,
+                      state: DataFrame | None = None) -> DataFrame:
     """Descendants of every root over all generations: ``root_id, root_name, n_descendants``."""
-    return (root_descendants(people, max_links)
+    return (root_descendants(people, max_links, state)
             .groupBy("root_id", "root_name")
             .agg((F.count(F.lit(1)) - 1).alias("n_descendants")))
 
 
-def generation_counts_per_root(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def generation_counts_per_root(people: DataFrame, max_links: int = MAX_LINKS,
+                               state: DataFrame | None = None) -> DataFrame:
     """People per generation under each root: ``root_id, depth, n_people``."""
-    return (root_descendants(people, max_links)
+    return (root_descendants(people, max_links, state)
             .groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("n_people")))
 
 
@@ -219,21 +234,24 @@ def deepest_lineages(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame
     return _at_greatest_depth(rows)
 
 
-def deepest_generation_counts(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def deepest_generation_counts(people: DataFrame, max_links: int = MAX_LINKS,
+                              state: DataFrame | None = None) -> DataFrame:
     """People of the deepest generation per root *name* (equal names merge)."""
-    deepest = _at_greatest_depth(root_descendants(people, max_links))
+    deepest = _at_greatest_depth(root_descendants(people, max_links, state))
     return deepest.groupBy("root_name").agg(F.count(F.lit(1)).alias("n_deepest"))
 
 
-def top_root_by_deepest_generation(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def top_root_by_deepest_generation(people: DataFrame, max_links: int = MAX_LINKS,
+                                   state: DataFrame | None = None) -> DataFrame:
     """The root name with the most people in the deepest generation; ties to the smallest name."""
-    return (deepest_generation_counts(people, max_links)
+    return (deepest_generation_counts(people, max_links, state)
             .orderBy(F.col("n_deepest").desc(), F.col("root_name").asc()).limit(1))
 
 
-def top_root_by_descendants(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def top_root_by_descendants(people: DataFrame, max_links: int = MAX_LINKS,
+                            state: DataFrame | None = None) -> DataFrame:
     """The root with the most descendants; ties to the smallest root id."""
-    return (descendant_counts(people, max_links)
+    return (descendant_counts(people, max_links, state)
             .orderBy(F.col("n_descendants").desc(), F.col("root_id").asc()).limit(1))
 
 
