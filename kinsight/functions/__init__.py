@@ -1 +1,15 @@
-"""Column expressions shared by the parsers (all JVM-side built-ins)."""
+"""Column expressions and small DataFrame helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def dedupe_on(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` value, for keys that are nearly unique.
+
+    Hash-partitioning on the keys first lets the de-duplication run in the
+    shuffled tasks only: a map-side partial aggregate over almost unique keys
+    would build a large hash table per task and remove next to nothing.
+    """
+    return df.repartition(*keys).dropDuplicates(keys)

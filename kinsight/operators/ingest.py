@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinsight.functions import dedupe_on
 from kinsight.functions.text import (digits_to_bigint, field, is_ascii_digits, strip_leading_bom,
                                      strip_one_trailing_cr, tab_fields)
 
@@ -57,14 +58,14 @@ def good_visits(parsed: DataFrame) -> DataFrame:
     """Typed visits, one per delivered line: ``log_file, line_no, user_id, page_id, dwell, landed_at``."""
     return (parsed.where(F.col("reason").isNull())
             .select("log_file", "line_no", "user_id", "page_id", "dwell", "landed_at")
-            .dropDuplicates(VISIT_KEY))
+            .transform(lambda df: dedupe_on(df, VISIT_KEY)))
 
 
 def visit_quarantine(parsed: DataFrame) -> DataFrame:
     """Bad lines, one per delivered line: ``log_file, line_no, line, reason``."""
     return (parsed.where(F.col("reason").isNotNull())
             .select("log_file", "line_no", "line", "reason")
-            .dropDuplicates(VISIT_KEY))
+            .transform(lambda df: dedupe_on(df, VISIT_KEY)))
 
 
 def log_file_audit(parsed: DataFrame) -> DataFrame:

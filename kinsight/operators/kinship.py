@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinsight.functions import dedupe_on
 from kinsight.operators.lineage import MAX_LINKS, OPEN, resolve_chains
 
 UNKNOWN, NEITHER, SIBLINGS, COUSINS = "unknown", "neither", "siblings", "cousins"
@@ -18,7 +19,7 @@ UNKNOWN, NEITHER, SIBLINGS, COUSINS = "unknown", "neither", "siblings", "cousins
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
     """One row per ``question_id``; a question logged twice is identical."""
-    return questions.dropDuplicates(["question_id"])
+    return dedupe_on(questions, ["question_id"])
 
 
 def asked_ids(questions: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinsight.functions import dedupe_on
+
 DELIVERY_KEY = ["log_file", "line_no"]
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
@@ -33,7 +35,7 @@ PAGE_USERS_RSD = 0.01
 
 def dedupe_redelivered(visits: DataFrame) -> DataFrame:
     """One row per delivered line ``(log_file, line_no)``; copies collapse."""
-    return visits.dropDuplicates(DELIVERY_KEY)
+    return dedupe_on(visits, DELIVERY_KEY)
 
 
 def user_page_stats(visits: DataFrame) -> DataFrame:
