@@ -27,10 +27,13 @@ from kinsight.functions import dedupe_on
 
 DELIVERY_KEY = ["log_file", "line_no"]
 
-# Relative standard deviation of the HyperLogLog++ sketches behind the
-# estimated distinct counts.
-USER_PAGES_RSD = 0.02
-PAGE_USERS_RSD = 0.01
+# Size (log2 of the bucket count) of the HyperLogLog sketches behind the
+# estimated distinct counts.  The sketches keep exact coupon lists while a
+# group is small and switch to 2^k buckets only when it grows, so the many
+# small users cost little and stay near-exact; relative error about
+# 1.04 / sqrt(2^k) for large groups.
+USER_PAGES_LG_K = 12
+PAGE_USERS_LG_K = 14
 
 
 def dedupe_redelivered(visits: DataFrame) -> DataFrame:
@@ -133,31 +136,34 @@ def most_visited_pages(pages: DataFrame, min_users: int = 6) -> DataFrame:
 
 # --- estimated counts, for logs too large for exact distinct counting --------
 
-def approx_distinct_pages_per_user(visits: DataFrame, rsd: float = USER_PAGES_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pages per user (at least 1).
+def _estimate(column: str, lg_k: int) -> F.Column:
+    return F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(1))
 
-    Sketches merge map-side, so a hot user costs one sketch per task.
+
+def approx_distinct_pages_per_user(visits: DataFrame, lg_k: int = USER_PAGES_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct pages per user (at least 1).
+
+    Sketches merge map-side, so a hot user costs one bounded sketch per task
+    and nothing per distinct page is shuffled.
     """
-    return (visits.groupBy("user_id")
-            .agg(F.greatest(F.approx_count_distinct("page_id", rsd), F.lit(1)).alias("n_pages_est")))
+    return visits.groupBy("user_id").agg(_estimate("page_id", lg_k).alias("n_pages_est"))
 
 
-def approx_page_stats(visits: DataFrame, rsd: float = PAGE_USERS_RSD) -> DataFrame:
+def approx_page_stats(visits: DataFrame, lg_k: int = PAGE_USERS_LG_K) -> DataFrame:
     """Exact visits (copies once) and estimated distinct visitors per page."""
     one_per_line = dedupe_redelivered(visits.select("user_id", "page_id", *DELIVERY_KEY))
     return (one_per_line.groupBy("page_id")
-            .agg(F.count(F.lit(1)).alias("n_visits"),
-                 F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).alias("n_users_est")))
+            .agg(F.count(F.lit(1)).alias("n_visits"), _estimate("user_id", lg_k).alias("n_users_est")))
 
 
-def approx_top_user_by_distinct_pages(visits: DataFrame, rsd: float = USER_PAGES_RSD) -> DataFrame:
+def approx_top_user_by_distinct_pages(visits: DataFrame, lg_k: int = USER_PAGES_LG_K) -> DataFrame:
     """A user with (nearly) the most distinct pages, from the estimates."""
-    return (approx_distinct_pages_per_user(visits, rsd)
+    return (approx_distinct_pages_per_user(visits, lg_k)
             .orderBy(F.col("n_pages_est").desc(), F.col("user_id").asc()).limit(1))
 
 
 def approx_most_visited_pages(visits: DataFrame, min_users: int = 6,
-                              rsd: float = PAGE_USERS_RSD) -> DataFrame:
+                              lg_k: int = PAGE_USERS_LG_K) -> DataFrame:
     """Most visited pages among pages whose estimated visitors reach ``min_users``."""
-    est = approx_page_stats(visits, rsd).where(F.col("n_users_est") >= F.lit(int(min_users)))
+    est = approx_page_stats(visits, lg_k).where(F.col("n_users_est") >= F.lit(int(min_users)))
     return rows_at_maximum(est, "n_visits")
