@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinsight.functions import dedupe_on
-from kinsight.operators.lineage import MAX_LINKS, OPEN, resolve_chains
+from kinsight.operators.lineage import DANGLING, MAX_LINKS, OPEN, lift, resolve_chains
 
 UNKNOWN, NEITHER, SIBLINGS, COUSINS = "unknown", "neither", "siblings", "cousins"
 
@@ -97,67 +97,97 @@ def classify_cousins(people: DataFrame, questions: DataFrame) -> DataFrame:
                          rel.alias("relation"))
 
 
-def kin_lookup(people: DataFrame, max_links: int = MAX_LINKS, state: DataFrame | None = None) -> DataFrame:
-    """Per person: full maternal chain and whether it is usable.
+class KinIndex:
+    """Everything kinship answers need about every person, resolved once.
 
-    ``person_id, chain, chain_ok``.  ``chain[1]`` is the mother and
-    ``chain[2]`` the maternal grandmother (both through rows of ``people``),
-    so cousin classes and ancestry both come from this one table.  ``state``
-    may be a shared ``resolve_chains(..., with_chain=True)`` result.
+    ``people``: ``person_id, mother_id, grandmother_id, top_id, depth,
+    dangling, chain_ok`` -- mother and grandmother through rows of the
+    register, the end of the maternal chain and its distance, whether that
+    end is a mother id without a row, and whether the chain is usable (ends
+    within the link limit).  ``jumps[k]`` maps a person to the ancestor 2**k
+    links up.  Together they answer "is x on y's chain" with at most one
+    join per bit of the depth difference, without materialising any chain.
     """
-    if state is None:
-        state = resolve_chains(people, max_links, with_chain=True)
-    ok = (F.col("status") != F.lit(OPEN)) & (F.col("dist") <= F.lit(max_links))
-    return state.select("person_id", "chain", ok.alias("chain_ok"))
 
+    def __init__(self, people: DataFrame, jumps: list[DataFrame]):
+        self.people = people
+        self.jumps = jumps
 
-def _on_chain(candidate: F.Column, chain: F.Column, chain_ok: F.Column, max_links: int) -> F.Column:
-    hit = F.coalesce(F.array_contains(chain, candidate), F.lit(False))
-    needed_but_bad = chain.isNotNull() & ~chain_ok
-    return F.when(needed_but_bad, F.raise_error(
-        F.lit(f"a needed maternal chain exceeds {max_links} links or loops"))).otherwise(hit)
+    @classmethod
+    def build(cls, people: DataFrame, max_links: int = MAX_LINKS) -> "KinIndex":
+        jumps: list[DataFrame] = []
+        state = resolve_chains(people, max_links, jumps=jumps)
+        return cls.from_state(state, jumps, max_links)
 
+    @classmethod
+    def from_state(cls, state: DataFrame, jumps: list[DataFrame], max_links: int = MAX_LINKS) -> "KinIndex":
+        """Index from a ``resolve_chains`` result and the jump tables it produced."""
+        ok = (F.col("status") != F.lit(OPEN)) & (F.col("dist") <= F.lit(max_links))
+        base = state.select("person_id", F.col("ptr").alias("top_id"), F.col("dist").alias("depth"),
+                            (F.col("status") == F.lit(DANGLING)).alias("dangling"), ok.alias("chain_ok"))
+        mothers = jumps[0].withColumnRenamed("ancestor_id", "mother_id")
+        grandmothers = (jumps[1].withColumnRenamed("ancestor_id", "grandmother_id") if len(jumps) > 1
+                        else mothers.select("person_id", F.lit(None).cast("bigint").alias("grandmother_id")))
+        index = (base.join(mothers, "person_id", "left").join(grandmothers, "person_id", "left")
+                 .select("person_id", "mother_id", "grandmother_id", "top_id", "depth", "dangling", "chain_ok"))
+        return cls(index, jumps)
 
-def answer_questions(questions: DataFrame, lookup: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+
+def _needed_chain_error(max_links: int) -> F.Column:
+    return F.raise_error(F.lit(f"a needed maternal chain exceeds {max_links} links or loops"))
+
+
+def answer_questions(questions: DataFrame, index: KinIndex, max_links: int = MAX_LINKS) -> DataFrame:
     """Cousin class and ancestry in both directions for each question row.
 
     ``questions`` must already hold one row per question.  Output:
     ``question_id, id1, id2, asked_at, are_cousins, relation,
-    id1_is_ancestor, id2_is_ancestor``.  Fails when a chain that an answer
-    needs is too long or loops.
+    id1_is_ancestor, id2_is_ancestor``.  ``x`` is on ``y``'s chain when both
+    chains end at the same id, ``x`` is nearer that end, and lifting ``y`` by
+    the depth difference lands on ``x``; an id without a row can only be the
+    dangling end itself.  Fails when a chain that an answer needs is too long
+    or loops.
     """
-    cols = ["person_id", "chain", "chain_ok"]
-    joined = (questions.join(_side(lookup, "_1", cols), F.col("id1") == F.col("person_id_1"), "left")
-              .join(_side(lookup, "_2", cols), F.col("id2") == F.col("person_id_2"), "left"))
-    c1, c2 = F.col("chain_1"), F.col("chain_2")
-    m1, m2 = F.try_element_at(c1, F.lit(1)), F.try_element_at(c2, F.lit(1))
-    g1, g2 = F.try_element_at(c1, F.lit(2)), F.try_element_at(c2, F.lit(2))
-    rel = relation(m1, m2, g1, g2)
-    return joined.select(
-        "question_id", "id1", "id2", "asked_at",
-        are_cousins(rel).alias("are_cousins"), rel.alias("relation"),
-        _on_chain(F.col("id1"), c2, F.col("chain_ok_2"), max_links).alias("id1_is_ancestor"),
-        _on_chain(F.col("id2"), c1, F.col("chain_ok_1"), max_links).alias("id2_is_ancestor"))
+    cols = ["person_id", "mother_id", "grandmother_id", "top_id", "depth", "dangling", "chain_ok"]
+    q = (questions.join(_side(index.people, "_1", cols), F.col("id1") == F.col("person_id_1"), "left")
+         .join(_side(index.people, "_2", cols), F.col("id2") == F.col("person_id_2"), "left"))
+    has1, has2 = F.col("person_id_1").isNotNull(), F.col("person_id_2").isNotNull()
+    ok1, ok2 = F.col("chain_ok_1"), F.col("chain_ok_2")
+    d1, d2 = F.col("depth_1"), F.col("depth_2")
+    comparable = has1 & has2 & ok1 & ok2 & (F.col("top_id_1") == F.col("top_id_2")) & (d1 != d2)
+    q = (q.withColumn("_deeper", F.when(comparable, F.when(d2 > d1, F.col("id2")).otherwise(F.col("id1"))))
+         .withColumn("_steps", F.when(comparable, F.abs(d2 - d1)).otherwise(F.lit(0))))
+    q = lift(q, "_deeper", "_steps", index.jumps, "_lifted")
+    id1_anc = (F.when(has2 & ~ok2, _needed_chain_error(max_links))
+               .when(F.col("id1").isNull() | ~has2, F.lit(False))
+               .when(~has1, F.col("dangling_2") & (F.col("top_id_2") == F.col("id1")))
+               .otherwise(F.coalesce(comparable & (d2 > d1) & (F.col("_lifted") == F.col("id1")), F.lit(False))))
+    id2_anc = (F.when(has1 & ~ok1, _needed_chain_error(max_links))
+               .when(F.col("id2").isNull() | ~has1, F.lit(False))
+               .when(~has2, F.col("dangling_1") & (F.col("top_id_1") == F.col("id2")))
+               .otherwise(F.coalesce(comparable & (d1 > d2) & (F.col("_lifted") == F.col("id2")), F.lit(False))))
+    rel = relation(F.col("mother_id_1"), F.col("mother_id_2"),
+                   F.col("grandmother_id_1"), F.col("grandmother_id_2"))
+    return q.select("question_id", "id1", "id2", "asked_at",
+                    are_cousins(rel).alias("are_cousins"), rel.alias("relation"),
+                    id1_anc.alias("id1_is_ancestor"), id2_anc.alias("id2_is_ancestor"))
 
 
 def is_ancestor(people: DataFrame, questions: DataFrame, max_links: int = MAX_LINKS,
-                state: DataFrame | None = None) -> DataFrame:
+                index: KinIndex | None = None) -> DataFrame:
     """``question_id, id1, id2, is_ancestor``: is ``id1`` on the maternal chain of ``id2``?
 
     The chain's last id counts even when it has no row.  A null ``id1`` or an
-    unregistered ``id2`` gives false.  Fails when a needed chain is too long
-    or loops.
+    unregistered ``id2`` gives false.  Fails when a needed chain (that of
+    ``id2``) is too long or loops.
     """
-    q = distinct_questions(questions.select("question_id", "id1", "id2"))
-    lookup = kin_lookup(people, max_links, state).join(
-        q.select(F.col("id2").alias("person_id")).distinct(), "person_id", "left_semi")
-    side = _side(lookup, "_2", ["person_id", "chain", "chain_ok"])
-    joined = q.join(side, F.col("id2") == F.col("person_id_2"), "left")
-    return joined.select("question_id", "id1", "id2",
-                         _on_chain(F.col("id1"), F.col("chain_2"), F.col("chain_ok_2"), max_links)
-                         .alias("is_ancestor"))
+    q = distinct_questions(questions.select("question_id", "id1", "id2", F.lit(None).cast("timestamp")
+                                            .alias("asked_at")))
+    answers = answer_questions(q, index or KinIndex.build(people, max_links), max_links)
+    return answers.select("question_id", "id1", "id2", F.col("id1_is_ancestor").alias("is_ancestor"))
 
 
-def kinship_answers(people: DataFrame, questions: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+def kinship_answers(people: DataFrame, questions: DataFrame, max_links: int = MAX_LINKS,
+                    index: KinIndex | None = None) -> DataFrame:
     """Every distinct question answered: cousin class and ancestry both ways."""
-    return answer_questions(distinct_questions(questions), kin_lookup(people, max_links), max_links)
+    return answer_questions(distinct_questions(questions), index or KinIndex.build(people, max_links), max_links)

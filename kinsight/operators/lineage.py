@@ -97,7 +97,7 @@ def _jump(state: DataFrame, active: F.Column, with_chain: bool, max_links: int)
 
 
 def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bool = False,
-                   exhaustive: bool = False) -> DataFrame:
+                   exhaustive: bool = False, jumps: list | None = None) -> DataFrame:
     """Follow every person's mother links to the end of their chain.
 
     ``people`` needs ``name, person_id, mother_id`` with unique ``person_id``.
@@ -111,8 +111,16 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
     With ``exhaustive=True`` open rows keep jumping until their distance
     exceeds the number of open rows; whatever is still open then lies in a
     loop or leads into one, and its ``ptr`` is a member of that loop.
+
+    When a list is passed as ``jumps`` it receives the jump tables the rounds
+    produce for free: ``jumps[k]`` has ``person_id, ancestor_id`` for every
+    person whose chain reaches 2**k links, ``ancestor_id`` being the id
+    exactly 2**k links up (``jumps[0]`` is the mother, ``jumps[1]`` the
+    maternal grandmother).  Any distance is then a few joins away.
     """
     state = initial_state(people, with_chain)
+    if jumps is not None:
+        jumps.append(_jump_table(state, 1))
     limit = max_links
     extended = False
     moving = 1
@@ -127,6 +135,31 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
             limit = n_open
             active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
         state, moving, n_open = _cut_and_count(_jump(state, active, with_chain, max_links), active)
+        if jumps is not None:
+            jumps.append(_jump_table(state, 1 << len(jumps)))
+
+
+def _jump_table(state: DataFrame, distance: int) -> DataFrame:
+    """People whose pointer lies exactly ``distance`` links up, with that ancestor."""
+    return state.where(F.col("dist") == F.lit(distance)).select(
+        "person_id", F.col("ptr").alias("ancestor_id"))
+
+
+def lift(df: DataFrame, id_col: str, steps_col: str, jumps: list, out_col: str) -> DataFrame:
+    """Add ``out_col``: the id ``steps_col`` links above ``id_col`` (binary lifting).
+
+    One left equi-join per jump table, applied where the matching bit of the
+    step count is set; null when the chain is shorter than the step count.
+    """
+    df = df.withColumn(out_col, F.col(id_col))
+    for k, table in enumerate(jumps):
+        bit = F.shiftright(F.col(steps_col), k).bitwiseAND(F.lit(1)) == F.lit(1)
+        step = table.select(F.col("person_id").alias("_from"), F.col("ancestor_id").alias("_to"))
+        df = (df.join(step, (F.col(out_col) == F.col("_from")) & bit, "left")
+              .withColumn(out_col, F.when(bit, F.col("_to")).otherwise(F.col(out_col)))
+              .drop("_from", "_to"))
+    too_far = F.col(steps_col) >= F.lit(1 << len(jumps))
+    return df.withColumn(out_col, F.when(too_far, F.lit(None).cast("bigint")).otherwise(F.col(out_col)))
 
 
 def _overflow(max_links: int) -> F.Column:

@@ -129,18 +129,20 @@ def kinship_questions_report_job(spark: SparkSession, data_dir: str, out_dir: st
     """Answer the cousin, ancestor and two top-root questions; write each answer set.
 
     The person table is read once and persisted, and its maternal chains are
-    resolved once (with chain arrays, following loops to the end) and shared
-    by the ancestor and both top-root answers.  Returns one row per question
+    resolved once (following loops to the end) and shared by the ancestor
+    and both top-root answers.  Returns one row per question
     with the number of rows written.
     """
     root = out_dir or fresh_output_dir(spark, "kinship_questions")
     people = _people(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     questions = _questions(spark, data_dir)
     try:
-        chains = L.resolve_chains(people, with_chain=True, exhaustive=True)
+        jumps: list = []
+        chains = L.resolve_chains(people, exhaustive=True, jumps=jumps)
+        index = K.KinIndex.from_state(chains, jumps)
         answers = {
             "cousins": lambda: K.classify_cousins(people, questions),
-            "ancestor": lambda: K.is_ancestor(people, questions, state=chains),
+            "ancestor": lambda: K.is_ancestor(people, questions, index=index),
             "top_root_deepest": lambda: L.top_root_by_deepest_generation(people, state=chains),
             "top_root_descendants": lambda: L.top_root_by_descendants(people, state=chains),
         }

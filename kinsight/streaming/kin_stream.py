@@ -1,8 +1,8 @@
 """Kinship questions answered as they arrive, against a fixed person table.
 
-The per-person lookup (maternal chain, which holds mother and grandmother) is
-built once from the person table and stored; every micro-batch of questions
-is then answered with two joins against it.  A question id already answered
+The per-person index (mother, grandmother, end and depth of the maternal
+chain) and its jump tables are built once from the person table and stored;
+every micro-batch of questions is then answered with joins against them.  A question id already answered
 is skipped, so a question logged twice, or re-read after a restart, is
 answered once.
 """
@@ -17,11 +17,13 @@ from kinsight.operators import kinship as K
 from kinsight.sources.tables import KIN_QUESTIONS
 from kinsight.streaming.store import SnapshotStore, keys_not_seen
 
-LOOKUP = T.StructType([
-    T.StructField("person_id", T.LongType()),
-    T.StructField("chain", T.ArrayType(T.LongType())),
+INDEX = T.StructType([
+    T.StructField("person_id", T.LongType()), T.StructField("mother_id", T.LongType()),
+    T.StructField("grandmother_id", T.LongType()), T.StructField("top_id", T.LongType()),
+    T.StructField("depth", T.IntegerType()), T.StructField("dangling", T.BooleanType()),
     T.StructField("chain_ok", T.BooleanType()),
 ])
+JUMP = T.StructType([T.StructField("person_id", T.LongType()), T.StructField("ancestor_id", T.LongType())])
 ANSWERS = T.StructType([
     T.StructField("question_id", T.LongType()), T.StructField("id1", T.LongType()),
     T.StructField("id2", T.LongType()), T.StructField("asked_at", T.TimestampType()),
@@ -31,12 +33,21 @@ ANSWERS = T.StructType([
 
 
 class KinAnswerStore(SnapshotStore):
-    """Stored person lookup and an append-only answers table."""
+    """Stored person index with jump tables, and an append-only answers table."""
 
-    def ensure_lookup(self, people: DataFrame) -> DataFrame:
-        if self.snapshot_path("lookup") is None:
-            self.commit("lookup", snapshots={"lookup": K.kin_lookup(people)})
-        return self.snapshot("lookup", LOOKUP)
+    def ensure_index(self, people: DataFrame) -> K.KinIndex:
+        if self.snapshot_path("kin_index") is None:
+            built = K.KinIndex.build(people)
+            tables = {"kin_index": built.people}
+            tables.update({f"jump_{k:02d}": j for k, j in enumerate(built.jumps)})
+            self.commit("kin_index", snapshots=tables)
+        return self.index()
+
+    def index(self) -> K.KinIndex:
+        jumps = []
+        while self.snapshot_path(f"jump_{len(jumps):02d}") is not None:
+            jumps.append(self.snapshot(f"jump_{len(jumps):02d}", JUMP))
+        return K.KinIndex(self.snapshot("kin_index", INDEX), jumps)
 
     def answers(self) -> DataFrame:
         return self.appended("answers", ANSWERS)
@@ -44,9 +55,8 @@ class KinAnswerStore(SnapshotStore):
     def answer(self, batch_key: str, questions: DataFrame) -> bool:
         if self.has_batch(batch_key):
             return False
-        lookup = self.snapshot("lookup", LOOKUP)
         fresh = keys_not_seen(questions, self.answers(), ["question_id"])
-        self.commit(batch_key, parts={"answers": K.answer_questions(fresh, lookup)})
+        self.commit(batch_key, parts={"answers": K.answer_questions(fresh, self.index())})
         return True
 
 
@@ -54,7 +64,7 @@ def start_kin_answer_stream(spark: SparkSession, source_dir: str, people: DataFr
                             store: KinAnswerStore, checkpoint_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream question files (``kin_questions`` rows) into answers in ``store``."""
-    store.ensure_lookup(people)
+    store.ensure_index(people)
     reader = spark.readStream.schema(KIN_QUESTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
