@@ -61,6 +61,10 @@ class VisitStatsStore(SnapshotStore):
         unknown = set(tables) - set(SCHEMAS)
         if unknown or "user_page_stats" not in tables:
             raise ValueError(f"tables must include user_page_stats and come from {sorted(SCHEMAS)}")
+        needs = {"top_user": "pages_per_user", "most_visited_pages": "page_stats"}
+        missing = [f"{t} needs {n}" for t, n in needs.items() if t in tables and n not in tables]
+        if missing:
+            raise ValueError("; ".join(missing))
         self.tables = tuple(tables)
 
     def table(self, name: str) -> DataFrame:
