@@ -146,12 +146,7 @@ def kinship_questions_report_job(spark: SparkSession, data_dir: str, out_dir: st
             "top_root_deepest": lambda: L.top_root_by_deepest_generation(people, state=chains),
             "top_root_descendants": lambda: L.top_root_by_descendants(people, state=chains),
         }
-        counts = []
-        for question, build in answers.items():
-            kept = build().persist(StorageLevel.MEMORY_AND_DISK)
-            write_tsv(kept, f"{root}/{question}")
-            counts.append((question, kept.count()))
-            kept.unpersist()
+        counts = [(question, write_tsv(build(), f"{root}/{question}")) for question, build in answers.items()]
     finally:
         people.unpersist()
     schema = T.StructType([T.StructField("question", T.StringType()),

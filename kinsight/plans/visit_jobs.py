@@ -109,12 +109,7 @@ def visit_questions_report_job(spark: SparkSession, data_dir: str, more_than: in
             "top_page_per_user": V.top_page_per_user(stats, more_than),
             "most_visited_pages": V.most_visited_pages(V.page_stats_from_stats(stats), min_users),
         }
-        counts = []
-        for question, df in answers.items():
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            write_tsv(kept, f"{root}/{question}")
-            counts.append((question, kept.count()))
-            kept.unpersist()
+        counts = [(question, write_tsv(df, f"{root}/{question}")) for question, df in answers.items()]
     finally:
         stats.unpersist()
     schema = T.StructType([T.StructField("question", T.StringType()),

@@ -6,7 +6,7 @@ folder reads back with the same declared schema it was written with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +24,17 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headerless tab-separated part files.
+def write_tsv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a folder of headerless tab-separated part files; return the row count.
 
-    An empty DataFrame still produces the folder (with a success marker), so a
-    reader can tell "no rows" from "not run".
+    The count is observed during the write itself (no second pass).  An empty
+    DataFrame still produces the folder (with a success marker), so a reader
+    can tell "no rows" from "not run".
     """
-    (df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path))
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path))
+    return written.get["rows"] or 0
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -21,8 +21,6 @@ union-and-regroup of the old snapshot with the batch's partial aggregate
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,24 +126,31 @@ class VisitStatsStore(SnapshotStore):
 
 def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitStatsStore,
                            days_per_batch: int = 1) -> VisitStatsStore:
-    """Merge ``visits`` into ``store`` in landing order, ``days_per_batch`` UTC days at a time.
+    """Merge ``visits`` into ``store`` in landing order, ``days_per_batch`` days at a time.
 
     All rows of a log file land at the same instant, so every batch holds whole
-    files.  Batches merged before (an earlier, interrupted run) are skipped.
-    The list of landing days is small (one entry per calendar day) and is the
-    only thing brought to the driver.
+    files.  Batches are contiguous ``landed_at`` ranges: each runs from the
+    start of its first landing day to the start of the next batch, the first
+    and last are open-ended, so every row falls in exactly one batch whatever
+    the session time zone.  Batches merged before (an earlier, interrupted
+    run) are skipped.  The list of landing days is small (one entry per
+    calendar day) and is the only thing brought to the driver.
     """
     day = F.to_date("landed_at")
     days = [r[0] for r in visits.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for i in range(0, len(days), days_per_batch):
-        group = days[i:i + days_per_batch]
+    groups = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
+    landed = F.col("landed_at")
+    for i, group in enumerate(groups):
         key = f"days-{group[0].isoformat()}-{group[-1].isoformat()}"
-        start = datetime.datetime.combine(group[0], datetime.time.min, datetime.timezone.utc)
-        end = datetime.datetime.combine(group[-1] + datetime.timedelta(days=1), datetime.time.min,
-                                        datetime.timezone.utc)
-        # a plain range on the column reaches the Parquet reader as a pushed filter
-        landed = F.col("landed_at")
-        store.merge(key, visits.where((landed >= F.lit(start)) & (landed < F.lit(end))))
+        # day boundaries in the session's own time zone, as to_date used them
+        lower = F.to_timestamp(F.lit(group[0].isoformat())) if i > 0 else None
+        upper = F.to_timestamp(F.lit(groups[i + 1][0].isoformat())) if i + 1 < len(groups) else None
+        cond = F.lit(True)
+        if lower is not None:
+            cond = cond & (landed >= lower)
+        if upper is not None:
+            cond = cond & (landed < upper)
+        store.merge(key, visits.where(cond))
     return store
 
 

@@ -102,3 +102,14 @@ def test_kin_answer_stream_answers_each_question_once(spark, tmp_path):
     expected = rows(K.kinship_answers(people, spark.createDataFrame(questions, KIN_QUESTIONS)))
     assert rows(store.answers()) == expected
     assert [r[0] for r in expected] == [1, 2, 3]
+
+
+def test_batches_cover_every_row_in_any_time_zone(spark, visits, tmp_path):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        store = VisitStatsStore(spark, str(tmp_path / "store"), tables=("user_page_stats",))
+        merge_in_landing_order(spark, visits, store, days_per_batch=1)
+        assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
