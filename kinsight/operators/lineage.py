@@ -148,18 +148,23 @@ def _jump_table(state: DataFrame, distance: int) -> DataFrame:
 def lift(df: DataFrame, id_col: str, steps_col: str, jumps: list, out_col: str) -> DataFrame:
     """Add ``out_col``: the id ``steps_col`` links above ``id_col`` (binary lifting).
 
-    One left equi-join per jump table, applied where the matching bit of the
-    step count is set; null when the chain is shorter than the step count.
+    Rows with a positive step count go through one left equi-join per jump
+    table, moving up where the matching bit of the step count is set; the
+    other rows bypass the joins.  Null when the chain is shorter than the
+    step count.
     """
-    df = df.withColumn(out_col, F.col(id_col))
+    steps = F.col(steps_col)
+    moving = df.where(steps > 0).withColumn(out_col, F.col(id_col))
+    staying = df.where(steps.isNull() | (steps <= 0)).withColumn(out_col, F.col(id_col))
     for k, table in enumerate(jumps):
-        bit = F.shiftright(F.col(steps_col), k).bitwiseAND(F.lit(1)) == F.lit(1)
+        bit = F.shiftright(steps, k).bitwiseAND(F.lit(1)) == F.lit(1)
         step = table.select(F.col("person_id").alias("_from"), F.col("ancestor_id").alias("_to"))
-        df = (df.join(step, (F.col(out_col) == F.col("_from")) & bit, "left")
-              .withColumn(out_col, F.when(bit, F.col("_to")).otherwise(F.col(out_col)))
-              .drop("_from", "_to"))
-    too_far = F.col(steps_col) >= F.lit(1 << len(jumps))
-    return df.withColumn(out_col, F.when(too_far, F.lit(None).cast("bigint")).otherwise(F.col(out_col)))
+        moving = (moving.join(step, (F.col(out_col) == F.col("_from")) & bit, "left")
+                  .withColumn(out_col, F.when(bit, F.col("_to")).otherwise(F.col(out_col)))
+                  .drop("_from", "_to"))
+    too_far = steps >= F.lit(1 << len(jumps))
+    moving = moving.withColumn(out_col, F.when(too_far, F.lit(None).cast("bigint")).otherwise(F.col(out_col)))
+    return moving.unionByName(staying)
 
 
 def _overflow(max_links: int) -> F.Column:
