@@ -91,3 +91,65 @@ def test_ancestor_closure_matches_walk(spark, register):
         return
     expected = [(i, a, k + 1) for i, (chain, _) in walks.items() for k, a in enumerate(chain)]
     assert rows(L.ancestor_closure(people, max_links=LIMIT)) == sorted(expected, key=repr)
+
+
+def _brute_relation(m1, m2, g1, g2):
+    if m1 is None and m2 is None:
+        return None, "unknown"
+    if (m1 is None and g2 is None) or (m2 is None and g1 is None):
+        return None, "unknown"
+    if m1 is None or m2 is None:
+        return False, "neither"
+    if m1 == m2:
+        return False, "siblings"
+    if g1 is None and g2 is None:
+        return None, "unknown"
+    if g1 == g2:
+        return True, "cousins"
+    return False, "neither"
+
+
+@st.composite
+def registers_and_questions(draw):
+    register = draw(registers())
+    ids = st.one_of(st.none(), st.integers(1, N), st.integers(100, 102), st.just(999))
+    pairs = draw(st.lists(st.tuples(ids, ids), min_size=1, max_size=25))
+    return register, [(i, a, b) for i, (a, b) in enumerate(pairs)]
+
+
+@SETTINGS
+@given(registers_and_questions())
+def test_kinship_answers_match_brute_force(spark, case):
+    from kinsight.operators import kinship as K
+    from kinsight.sources.tables import KIN_QUESTIONS
+
+    register, questions = case
+    mother = {i: m for _, i, m in register}
+    people = spark.createDataFrame(register, PEOPLE)
+    q = spark.createDataFrame([(i, a, b, None) for i, a, b in questions], KIN_QUESTIONS)
+
+    def m_of(x):
+        return mother.get(x) if x is not None else None
+
+    def g_of(x):
+        m = m_of(x)
+        return mother.get(m) if m is not None else None
+
+    def usable(x):
+        chain, ends = walk(mother, x)
+        return ends and len(chain) <= LIMIT
+
+    needs_failure = any((a in mother and not usable(a)) or (b in mother and not usable(b))
+                        for _, a, b in questions)
+    answers = K.kinship_answers(people, q, max_links=LIMIT)
+    if needs_failure:
+        with pytest.raises(Exception):
+            answers.collect()
+        return
+    expected = []
+    for i, a, b in questions:
+        cousins, rel = _brute_relation(m_of(a), m_of(b), g_of(a), g_of(b))
+        a_anc = a is not None and b in mother and a in walk(mother, b)[0]
+        b_anc = b is not None and a in mother and b in walk(mother, a)[0]
+        expected.append((i, a, b, None, cousins, rel, a_anc, b_anc))
+    assert rows(answers) == sorted(expected, key=repr)
