@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from kinsight.functions import dedupe_on
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch_key", T.StringType()),
@@ -110,8 +112,12 @@ class SnapshotStore:
 
 
 def keys_not_seen(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not in ``seen``, one per key."""
-    return batch.dropDuplicates(key).join(seen.select(*key), key, "left_anti")
+    """Rows of ``batch`` whose ``key`` is not in ``seen``, one per key.
+
+    The batch is hash-partitioned on ``key`` once; de-duplication and the
+    anti-join against ``seen`` both run on that partitioning.
+    """
+    return dedupe_on(batch, key).join(seen.select(*key), key, "left_anti")
 
 
 __all__ = ["SnapshotStore", "keys_not_seen"]
