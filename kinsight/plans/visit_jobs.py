@@ -1,8 +1,7 @@
 """Jobs over the parsed visit table ``page_visits``.
 
-Defaults follow the original questions: a pair "repeats" with more than
-``V = 1`` visits, and a page needs ``U = 6`` distinct users to compete for
-"most visited".
+Defaults: a pair "repeats" with more than ``V = 1`` visits, and a page
+needs ``U = 6`` distinct users to compete for "most visited".
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Readers for the original text inputs: visit log folders and person files.
+"""Readers for plain text inputs: visit log folders and person files.
 
 Visit logs are headerless, tab-separated ``user_id, page_id, dwell`` lines,
 one file per delivery, with LF or CRLF line ends.  A person file holds
