@@ -113,3 +113,17 @@ def test_batches_cover_every_row_in_any_time_zone(spark, visits, tmp_path):
         assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_uncommitted_writes_are_ignored_after_a_crash(spark, visits, tmp_path):
+    root = str(tmp_path / "store")
+    first = VisitStatsStore(spark, root, tables=("user_page_stats",))
+    merge_in_landing_order(spark, visits.where("landed_at < '2026-03-05'"), first)
+    # a crashed merge: data folders written, commit never logged
+    crashed = VisitStatsStore(spark, root, tables=("user_page_stats",))
+    visits.write.parquet(crashed.new_path("user_page_stats"))
+    visits.select("log_file", "line_no").write.parquet(crashed.new_path("ledger"))
+    restarted = VisitStatsStore(spark, root, tables=("user_page_stats",))
+    assert restarted.version() == first.version()
+    merge_in_landing_order(spark, visits, restarted)
+    assert rows(restarted.table("user_page_stats")) == rows(V.user_page_stats(visits))
