@@ -38,8 +38,8 @@ class ChainTooDeepError(ValueError):
     """A maternal chain is longer than allowed, or loops."""
 
 
-def _cut_and_count(df: DataFrame, still_moving: F.Column) -> tuple[DataFrame, int, int]:
-    """Checkpoint one round and count the rows still moving and still open, in one job.
+def _cut_and_count(df: DataFrame, still_moving: F.Column) -> tuple[DataFrame, int, int, int]:
+    """Checkpoint one round; count rows still moving and still open, and the deepest end, in one job.
 
     The checkpoint goes to the session's shared checkpoint folder and cuts the
     lineage, so a lost executor never forces earlier rounds to be recomputed;
@@ -49,10 +49,12 @@ def _cut_and_count(df: DataFrame, still_moving: F.Column) -> tuple[DataFrame, in
 
     shared_dir(df.sparkSession)
     seen = Observation()
+    is_open = F.col("status") == F.lit(OPEN)
     counted = df.observe(seen, F.sum(still_moving.cast("long")).alias("moving"),
-                         F.sum((F.col("status") == F.lit(OPEN)).cast("long")).alias("open"))
+                         F.sum(is_open.cast("long")).alias("open"),
+                         F.max(F.when(~is_open, F.col("dist"))).alias("deepest"))
     cut = counted.checkpoint(eager=True)
-    return cut, seen.get["moving"] or 0, seen.get["open"] or 0
+    return cut, seen.get["moving"] or 0, seen.get["open"] or 0, seen.get["deepest"] or 0
 
 
 def initial_state(people: DataFrame, with_chain: bool) -> DataFrame:
@@ -128,13 +130,16 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
         active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
         if moving == 0:
             if not exhaustive or extended or n_open <= limit:
+                if jumps is not None:
+                    # a lift never needs more links than the deepest resolved chain
+                    del jumps[max(2, deepest.bit_length()):]
                 return state
             # every open chain consists of open rows only, so one that has
             # covered more links than there are open rows must repeat a row
             extended = True
             limit = n_open
             active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
-        state, moving, n_open = _cut_and_count(_jump(state, active, with_chain, max_links), active)
+        state, moving, n_open, deepest = _cut_and_count(_jump(state, active, with_chain, max_links), active)
         if jumps is not None:
             jumps.append(_jump_table(state, 1 << len(jumps)))
 
