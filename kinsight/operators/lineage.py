@@ -7,8 +7,10 @@ row of the person it points at and takes over that row's pointer, distance and
 status, so the distance covered doubles.  A chain of D links resolves in about
 log2(D) rounds, instead of D rounds for a generation-by-generation walk; each
 round is one equi-join of the open rows against the state and one checkpoint
-to the session's shared checkpoint folder, which cuts the lineage; the number
-of rows still open is observed while that checkpoint is written.
+of the rows that moved to the session's shared checkpoint folder, which cuts
+the lineage; rows that finished earlier stay in their earlier checkpoints, so
+late rounds, where few chains are still open, write little.  The number of
+rows still open is observed while the checkpoint is written.
 
 A chain ends at a person with no recorded mother (a *root*) or at a mother id
 that has no row (*dangling*).  Chains longer than the allowed number of links,
@@ -73,16 +75,14 @@ def initial_state(people: DataFrame, with_chain: bool) -> DataFrame:
     return people.select(*cols)
 
 
-def _jump(state: DataFrame, active: F.Column, with_chain: bool, max_links: int) -> DataFrame:
-    """One round: open rows take over the pointer of the row they point at."""
+def _step(moving: DataFrame, everyone: DataFrame, with_chain: bool, max_links: int) -> DataFrame:
+    """One round: moving rows take over the pointer of the row they point at."""
     right_cols = [F.col("person_id").alias("_r_id"), F.col("ptr").alias("_r_ptr"),
                   F.col("dist").alias("_r_dist"), F.col("status").alias("_r_status"),
                   F.col("top_name").alias("_r_name")]
     if with_chain:
         right_cols.append(F.col("chain").alias("_r_chain"))
-    right = state.select(*right_cols)
-    moving = state.where(active)
-    resting = state.where(~active)
+    right = everyone.select(*right_cols)
     missing = F.col("_r_id").isNull()
     cols = [
         F.col("person_id"),
@@ -94,8 +94,14 @@ def _jump(state: DataFrame, active: F.Column, with_chain: bool, max_links: int)
     if with_chain:
         joined = F.when(missing, F.col("chain")).otherwise(F.concat("chain", "_r_chain"))
         cols.append(F.slice(joined, 1, max_links + 1).alias("chain"))
-    stepped = moving.join(right, F.col("ptr") == F.col("_r_id"), "left").select(*cols)
-    return resting.unionByName(stepped)
+    return moving.join(right, F.col("ptr") == F.col("_r_id"), "left").select(*cols)
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bool = False,
@@ -120,15 +126,27 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
     exactly 2**k links up (``jumps[0]`` is the mother, ``jumps[1]`` the
     maternal grandmother).  Any distance is then a few joins away.
     """
-    state = initial_state(people, with_chain)
+    initial = initial_state(people, with_chain)
     if jumps is not None:
-        jumps.append(_jump_table(state, 1))
+        jumps.append(_jump_table(initial, 1))
     limit = max_links
+
+    def active() -> F.Column:
+        return (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
+
+    # Rows that stop moving are kept as read-only parts (views of earlier
+    # checkpoints); each round checkpoints only the rows that moved.  The
+    # first round also writes the rows that never move, so the input plan
+    # is evaluated once.
+    parts: list[DataFrame] = []
+    moving_rows = initial
+    first = True
     extended = False
-    moving = 1
+    n_moving = 1
+    deepest = 0
     while True:
-        active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
-        if moving == 0:
+        if n_moving == 0:
+            state = _union_all(parts)
             if not exhaustive or extended or n_open <= limit:
                 if jumps is not None:
                     # a lift never needs more links than the deepest resolved chain
@@ -138,10 +156,18 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
             # covered more links than there are open rows must repeat a row
             extended = True
             limit = n_open
-            active = (F.col("status") == F.lit(OPEN)) & (F.col("dist") <= F.lit(limit))
-        state, moving, n_open, deepest = _cut_and_count(_jump(state, active, with_chain, max_links), active)
+            parts, moving_rows = [state.where(~active())], state.where(active())
+        everyone = _union_all(parts + [moving_rows])
+        stepped = _step(moving_rows.where(active()), everyone, with_chain, max_links)
+        if first:
+            stepped = moving_rows.where(~active()).unionByName(stepped)
+            first = False
+        stepped, n_moving, n_open, deep = _cut_and_count(stepped, active())
+        deepest = max(deepest, deep)
         if jumps is not None:
-            jumps.append(_jump_table(state, 1 << len(jumps)))
+            jumps.append(_jump_table(stepped, 1 << len(jumps)))
+        parts.append(stepped.where(~active()))
+        moving_rows = stepped.where(active())
 
 
 def _jump_table(state: DataFrame, distance: int) -> DataFrame:
