@@ -17,6 +17,12 @@ that has no row (*dangling*).  Chains longer than the allowed number of links,
 or that loop, stay *open*; the operators below turn those into a failure, or,
 when asked, keep jumping until loops are certain.
 
+Skew: one ancestor can be the pointer of a large share of all moving rows
+(a root above a third of the register).  The target side of every round has
+exactly one row per id, so adaptive execution's skew-join handling can split
+that hot key's partition of the moving side into many tasks, each joined to
+the single target row; no group is ever gathered in one task.
+
 Optionally every row also carries its chain as an array (mother first, the end
 of the chain last), which gives the ancestor lists and root-to-person paths.
 Arrays are capped at ``max_links + 1`` entries, so a row never holds more than

@@ -14,7 +14,8 @@ def publish(spark: SparkSession, df: DataFrame, job_name: str, out_dir: str | No
 
     The result is persisted (memory and disk) before the write, so the caller
     collecting it afterwards reuses the written rows instead of re-running the
-    plan.  A lost cache block is recomputed from lineage.
+    plan.  A lost cache block is recomputed from lineage.  Callers that keep
+    a session alive for many jobs can ``unpersist()`` the result when done.
     """
     path = out_dir or fresh_output_dir(spark, job_name)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
