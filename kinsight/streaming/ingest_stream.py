@@ -49,6 +49,8 @@ class VisitIngestStore(SnapshotStore):
             })
         finally:
             parsed.unpersist()
+        self.compact("visits", VISITS)
+        self.compact("quarantine", QUARANTINE)
         return True
 
 

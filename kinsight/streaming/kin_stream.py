@@ -57,6 +57,7 @@ class KinAnswerStore(SnapshotStore):
             return False
         fresh = keys_not_seen(questions, self.answers(), ["question_id"])
         self.commit(batch_key, parts={"answers": K.answer_questions(fresh, self.index())})
+        self.compact("answers", ANSWERS)
         return True
 
 

@@ -8,7 +8,9 @@ Layout under the store's root::
 
 A version becomes visible only when its log row is written, after all of its
 data folders; data folders of an interrupted version are never referenced and
-simply stay unread.  Every write goes to a new folder, so nothing is ever
+simply stay unread.  Append-only tables are compacted into one folder once
+their parts pile up, so a long-running stream does not read ever more small
+folders.  Every write goes to a new folder, so nothing is ever
 overwritten in place and a reader always sees one consistent version.
 """
 
@@ -66,11 +68,27 @@ class SnapshotStore:
         return None
 
     def part_paths(self, table: str) -> list[str]:
-        out = []
+        """Folders holding ``table``'s rows: the last compacted copy, then later parts."""
+        out: list[str] = []
         for row in self._log():
+            compacted = json.loads(row["snapshots"] or "{}").get(_compacted(table))
+            if compacted is not None:
+                out = [compacted]
             out.extend(json.loads(row["parts"] or "{}").get(table, []))
         return out
 
+    def compact(self, table: str, schema: T.StructType, every: int = 16) -> bool:
+        """Rewrite ``table``'s parts as one folder once ``every`` parts have piled up.
+
+        The copy is published as its own version, so readers switch to it
+        atomically; the old part folders are simply no longer read.
+        """
+        if len(self.part_paths(table)) <= every:
+            return False
+        self.commit(f"compact-{table}-{self.version() + 1}",
+                    snapshots={_compacted(table): self.appended(table, schema)})
+        return True
+
     # -- reading ------------------------------------------------------------
     def snapshot(self, table: str, schema: T.StructType) -> DataFrame:
         """Current snapshot of ``table`` (empty with ``schema`` if never written)."""
@@ -111,6 +129,10 @@ class SnapshotStore:
         return version
 
 
+def _compacted(table: str) -> str:
+    return f"{table}__compacted"
+
+
 def keys_not_seen(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not in ``seen``, one per key.
 

@@ -121,6 +121,7 @@ class VisitStatsStore(SnapshotStore):
         finally:
             for df in (new, flagged, stats):
                 df.unpersist()
+        self.compact("ledger", LEDGER)
         return True
 
 

@@ -127,3 +127,21 @@ def test_uncommitted_writes_are_ignored_after_a_crash(spark, visits, tmp_path):
     assert restarted.version() == first.version()
     merge_in_landing_order(spark, visits, restarted)
     assert rows(restarted.table("user_page_stats")) == rows(V.user_page_stats(visits))
+
+
+def test_parts_are_compacted_without_changing_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from kinsight.streaming.store import SnapshotStore
+
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    for i in range(5):
+        store.commit(f"b{i}", parts={"t": spark.createDataFrame([(i,), (i + 10,)], schema)})
+    assert len(store.part_paths("t")) == 5
+    assert store.compact("t", schema, every=3)
+    assert len(store.part_paths("t")) == 1
+    store.commit("b5", parts={"t": spark.createDataFrame([(5,)], schema)})
+    reopened = SnapshotStore(spark, str(tmp_path / "store"))
+    assert len(reopened.part_paths("t")) == 2
+    assert sorted(r[0] for r in reopened.appended("t", schema).collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14]
