@@ -11,8 +11,10 @@ those of their length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +24,29 @@ from pyspark.sql import functions as F
 from kinsight.llm.storage import store
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_CACHED_WORDS = 400_000
 
 
-class SpacedTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit integers.
+# How a byte-level BPE tokenizer splits text before merging, in tiktoken's notation.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-    A byte-level BPE tokenizer never merges across a space that follows a
-    visible character, so texts are cut there and the ids of repeated words
-    are looked up instead of computed again.
+
+def byte_level_encoder(definition: str):
+    """A tiktoken encoder with the ids of a byte-level BPE ``tokenizer.json``.
+
+    tiktoken gives the same ids as the tokenizers library about four times
+    faster.  Its ranks are the vocabulary's ids, whose keys spell each byte as
+    one printable character.
     """
+    import tiktoken
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        head, *rest = text.split(" ")
-        parts = [head, *[" " + w for w in rest]]
-        if any(p == " " or p[-1:].isspace() for p in parts[:-1]):
-            parts = self._joined(parts)
-        known = self._known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            pass
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = list({p for p in parts if p not in known})
-        known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[p] for p in parts])
-
-    @staticmethod
-    def _joined(parts: list[str]) -> list[str]:
-        """Parts that end in white space belong together with what follows."""
-        out, held = [], ""
-        for p in parts:
-            held += p
-            if not held[-1:].isspace():
-                out.append(held)
-                held = ""
-        return [*out, held] if held else out
+    parsed = json.loads(definition)
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = printable + sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b if i < len(printable) else 256 + i - len(printable)): b for i, b in enumerate(spelled)}
+    ranks = {bytes(map(byte_of.__getitem__, word)): i
+             for word, i in parsed["model"]["vocab"].items() if word not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048,
@@ -75,16 +54,19 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
     """Cut each document's tokens (its ids, then ``end_id``) into pieces of at most ``sequence_length``.
 
     Only the first piece of a longer document may be shorter.  Null counts as
-    an empty text, which still has its end token.
+    an empty text, which still has its end token.  The driver reads the
+    tokenizer's file and sends it along, so executors need not have it.
     """
     closing = np.array([end_id], dtype="<u4").tobytes()
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = SpacedTokenizer(tokenizer_path)
+        encoder = byte_level_encoder(definition.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + closing
+                found = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = found.astype("<u4").tobytes() + closing
                 total, at = len(ids) // 4, 0
                 end = (total - 1) % sequence_length + 1
                 for piece in range((total + sequence_length - 1) // sequence_length):
