@@ -12,16 +12,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsight.llm.exact_dedup import drop_exact_duplicates
+from kinsight.llm.jobs import grade_model
 from kinsight.llm.mixing import mix_documents
+from kinsight.llm.near_dedup import drop_near_duplicates
 from kinsight.llm.packing import pack_documents
+from kinsight.llm.quality import keep_good
 from kinsight.llm.storage import store
 
 
+def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects as toxic or poor."""
+    return keep_good(docs, grade_model(spark, data_dir))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with equal text."""
     return drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    return drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and thin documents so that sources reach their target weights."""
     return mix_documents(docs)
@@ -33,7 +46,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("quality", drop_poor),
     ("exact dedup", drop_copies),
+    ("near dedup", drop_near_copies),
     ("source mix", mix_sources),
     ("packing", pack_sequences),
 ]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import exact_dedup, mixing, packing, vector_search
+from kinsight.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, vector_search
+from kinsight.llm.sampling import bounded_sample
 from kinsight.llm.storage import store
 
 
@@ -26,6 +27,35 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
                        "source", "copies")
 
 
+def grade_model(spark: SparkSession, data_dir: str, sample_rows: int = 12_000) -> quality.GradeModel | None:
+    """Grades learned from ``labels``: 0 toxic, 1 poor, 2 good.
+
+    At most about ``sample_rows`` labels are drawn before their texts are read.
+    """
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    labels = _table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")).where("grade is not null")
+    sample = store(bounded_sample(labels, sample_rows).dropDuplicates(["doc_id"]))
+    return quality.train(_table(spark, data_dir, "documents").select("doc_id", "text").join(sample, "doc_id"), sample_rows)
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document, the probability that it is good, and whether it is kept."""
+    return quality.grade(_table(spark, data_dir, "documents"), grade_model(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from three of four folds of doc_id; the fourth is held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word shingles."""
+    return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the equal text that stays, and the size of its group."""
     return exact_dedup.exact_duplicate_groups(_table(spark, data_dir, "documents"))

@@ -22,8 +22,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, offsets, bytes) for runs of rows of about ``max_bytes``.
+def text_blocks(column: pa.Array, max_bytes: int = 4 << 20, max_rows: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, offsets, bytes) for runs of at most ``max_rows`` rows and about ``max_bytes``.
 
     A longer text makes a block of its own.  Nulls count as empty texts.
     """
@@ -36,7 +36,7 @@ def text_blocks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[in
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + max_rows, len(column))
         yield row, offsets[row:end + 1] - offsets[row], data[offsets[row]:offsets[end]]
         row = end
 
