@@ -5,9 +5,9 @@ for each document's set of word shingles.  Every pair of a left and a right key
 makes a table key, so m + m short keys serve m * m tables.  Pairs are formed only
 from short keys that occur more than once, as no other can meet.
 
-Documents with equal sets count as one.  In each table key, every document is
-first compared with one pivot, which joins large groups of copies at a linear
-cost.  Table keys that then still hold several groups are searched for pairs
+Documents with equal sets count as one.  Each table key has a pivot, and every
+document is first compared with the two pivots it meets most often, which joins
+large groups of copies at a linear cost.  Table keys that then still hold several groups are searched for pairs
 across groups whose signatures agree enough.  All links are confirmed on the
 full shingle sets.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsight.llm.components import connected_components
@@ -98,13 +98,14 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
-    """(key, doc): every pair of a repeated left and a repeated right key."""
+    """(key, slot, doc): every pair of a repeated left and a repeated right key; slot numbers the table."""
     short = sets.select("doc", F.posexplode("short").alias("place", "value"))
     repeated = store(short.groupBy("place", "value").count().where("count > 1").select("place", "value"))
     side = lambda left: F.collect_list(F.when((F.col("place") < KEYS) == F.lit(left), F.struct("place", "value")))
     sides = short.join(repeated, ["place", "value"]).groupBy("doc").agg(side(True).alias("l"), side(False).alias("r"))
     keyed = sides.select("doc", F.explode("l").alias("l"), "r").select("doc", "l", F.explode("r").alias("r"))
-    return keyed.select(F.xxhash64("l.place", "l.value", "r.place", "r.value").alias("key"), "doc")
+    return keyed.select(F.xxhash64("l.place", "l.value", "r.place", "r.value").alias("key"),
+                        (F.col("l.place") * KEYS + F.col("r.place") - KEYS).alias("slot"), "doc")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -167,14 +168,15 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int, members: int
 def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in one table key but in different groups, with similar signatures.
 
-    ``keyed``: key, doc, component, n, signature.
+    ``keyed``: key, slot, doc, component, n, signature.  A pair that meets in
+    several tables is returned for the first of them only.
     """
     schema = "a long, b long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 1):
-            doc, component, n = (group.column(i).to_numpy() for i in (1, 2, 3))
-            marks = np.frombuffer(b"".join(group.column(4).to_pylist()), np.uint8).reshape(len(doc), -1)
+            slot, doc, component, n = (group.column(i).to_numpy() for i in (1, 2, 3, 4))
+            marks = np.frombuffer(b"".join(group.column(5).to_pylist()), np.uint8).reshape(len(doc), -1)
             for i in range(0, len(doc), 64):
                 rows = slice(i, i + 64)
                 same = np.zeros((len(doc[rows]), len(doc)), dtype=np.uint8)
@@ -183,10 +185,13 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
                 near = (same >= agree * marks.shape[1]) & (component[rows, None] > component[None]) & (
                     100 * np.minimum(n[rows, None], n[None]) >= percent * np.maximum(n[rows, None], n[None]))
                 a, b = np.nonzero(near)
+                short = (marks[i + a] == marks[b]).reshape(len(a), 2, KEYS, KEY_HASHES).all(3).argmax(2)
+                first = short[:, 0] * KEYS + short[:, 1] == slot[0]
+                a, b = a[first], b[first]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(doc[i + a]), pa.array(doc[b])], ["a", "b"])
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(search, schema).distinct()
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(search, schema)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,7 +212,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     keys = store(_table_keys(sets))
     pivots = keys.groupBy("key").agg(F.min("doc").alias("b"), F.count(F.lit(1)).alias("members")).where("members > 1")
     size = sets.select("doc", "n")
-    pairs = keys.join(pivots, "key").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
+    shared = keys.join(pivots, "key").where("doc != b").groupBy(F.col("doc").alias("a"), "b").count()
+    likeliest = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    pairs = shared.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= 2)
     near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     pairs = store(pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
                   .where(near(F.col("n_a"), F.col("n_b"))).select("a", "b"))
@@ -223,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     keyed = keys.join(label, "doc")
     split = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     unsettled = keyed.join(split.select("key"), "key").join(sets.select("doc", "n", "signature"), "doc")
-    across = store(_across_groups(unsettled.select("key", "doc", "component", "n", "signature"), percent / 100 - 0.2, percent)
+    across = store(_across_groups(unsettled.select("key", "slot", "doc", "component", "n", "signature"), percent / 100 - 0.2, percent)
                    .join(pairs, ["a", "b"], "left_anti"))
     more = store(_confirmed(across, shingles, percent))
     if not more.isEmpty():
