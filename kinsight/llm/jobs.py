@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, vector_search
+from kinsight.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    suffix_dedup,
+    vector_search,
+)
 from kinsight.llm.sampling import bounded_sample
 from kinsight.llm.storage import store
 
@@ -56,6 +66,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier documents, and a digest of what stays."""
+    cut = suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-word passages of earlier documents, and a digest of what stays."""
+    cut = passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the equal text that stays, and the size of its group."""
     return exact_dedup.exact_duplicate_groups(_table(spark, data_dir, "documents"))
