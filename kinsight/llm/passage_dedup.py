@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsight.llm.repeats import anchor_runs, count_anchors, covered, ids_or_last, smallest_in_group, with_marks
-from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import mix, span_hashes, text_blocks, word_hashes, word_spans
 
 BLOCK = 2 << 20
@@ -26,40 +25,54 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_hashes(data, starts, ends), first
 
 
-def _windows(docs: DataFrame, window: int, row_bits: int) -> DataFrame:
-    """(doc, start, count, anchor, content): windows that look repeated.
+def _windows(docs: DataFrame, window: int, row_bits: int, held_windows: int = 1_500_000) -> DataFrame:
+    """(doc, start, count, anchor, content, settled): windows that look repeated.
 
-    A window that a smaller doc_id of the same block also has is settled at
-    once; neighbouring ones share a row without content.  So a passage reaches
-    the shuffle about once per block, however many documents have it.
+    A window that a smaller doc_id of the same task also has is settled at
+    once; neighbouring ones share a row.  So a passage is sent about once by
+    each task, however many documents have it.  A task looks back over about
+    ``held_windows`` windows.
     """
     sketch = count_anchors(docs, _words, window, row_bits, BLOCK)
 
+    def looked_at(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of document, start, anchor, content for the windows of a block."""
+        values, first = _words(data, offsets)
+        runs = anchor_runs(values, first, window)
+        hit = np.flatnonzero(sketch.value.repeated(runs.anchor))
+        count = runs.count[hit]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(runs.start[hit], count) + step
+        local = np.repeat(runs.doc[hit], count)
+        return np.stack([ids[local], at - first[local], np.repeat(runs.anchor[hit], count).view(np.int64),
+                         span_hashes(values, at, at + window).view(np.int64)])
+
+    def settle(held: list[np.ndarray]) -> pa.RecordBatch:
+        doc, start, anchor, content = np.concatenate(held, axis=1)
+        known = doc > smallest_in_group(content ^ mix(anchor.view(np.uint64)).view(np.int64), doc)
+        goes_on = np.r_[False, known[:-1] & known[1:] & (start[1:] == start[:-1] + 1) & (doc[1:] == doc[:-1])]
+        head = np.flatnonzero(~goes_on)
+        count = np.diff(np.r_[head, len(doc)])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[head]), pa.array(start[head].astype(np.int32)), pa.array(count.astype(np.int32)),
+             pa.array(anchor[head]), pa.array(content[head]), pa.array(known[head])],
+            ["doc", "start", "count", "anchor", "content", "settled"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             ids = ids_or_last(batch.column(0))
             for row, offsets, data in text_blocks(batch.column(1), BLOCK):
-                values, first = _words(data, offsets)
-                runs = anchor_runs(values, first, window)
-                hit = np.flatnonzero(sketch.value.repeated(runs.anchor))
-                count = runs.count[hit]
-                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                at = np.repeat(runs.start[hit], count) + step
-                local, anchor = np.repeat(runs.doc[hit], count), np.repeat(runs.anchor[hit], count)
-                content = span_hashes(values, at, at + window)
-                doc = ids[row + local]
-                known = doc > smallest_in_group(content ^ mix(anchor), doc)
-                start = at - first[local]
-                new = known & ~np.r_[False, known[:-1] & (start[1:] == start[:-1] + 1) & (local[1:] == local[:-1])]
-                run_of = np.cumsum(new)[known] - 1
-                lengths = np.bincount(run_of, minlength=int(new.sum()))
-                for d, s, n, a, c in ((doc[new], start[new], lengths, None, None),
-                                      (doc[~known], start[~known], np.ones((~known).sum(), np.int64), anchor[~known], content[~known])):
-                    keys = [pa.nulls(len(d), pa.int64()) if k is None else pa.array(k.view(np.int64)) for k in (a, c)]
-                    yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(s.astype(np.int32)), pa.array(n.astype(np.int32)), *keys],
-                                                     ["doc", "start", "count", "anchor", "content"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc long, start int, count int, anchor long, content long")
+                held.append(looked_at(ids[row:], data, offsets))
+                size += held[-1].shape[1]
+                if size >= held_windows:
+                    yield settle(held)
+                    held, size = [], 0
+        if size:
+            yield settle(held)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc long, start int, count int, anchor long, content long, settled boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, row_bits: int = 27) -> DataFrame:
@@ -70,10 +83,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, row_bits: int =
     Null counts as an empty text; rows without a doc_id lose nothing; doc_id
     must be unique, though identical rows may repeat and are judged alike.
     """
-    found = store(_windows(docs, window, row_bits))
-    same = Window.partitionBy("anchor", "content")
-    later = found.where("anchor is not null").withColumn("least", F.min("doc").over(same)).where("doc > least")
-    marks = found.where("anchor is null").select("doc", "start", "count").unionByName(later.select("doc", "start", "count"))
+    # A settled row stands for other windows too, so it is kept apart from the group of its first one.
+    group = Window.partitionBy("anchor", "content", F.when(F.col("settled"), F.struct("doc", "start")))
+    marks = (_windows(docs, window, row_bits).withColumn("least", F.min("doc").over(group))
+             .where("settled or doc > least").select("doc", "start", "count"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

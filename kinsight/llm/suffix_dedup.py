@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinsight.llm.repeats import anchor_runs, count_anchors, covered, ids_or_last, smallest_in_group, with_marks
-from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import byte_values, mix, span_hashes, text_blocks
 
 BLOCK = 1 << 20
@@ -80,35 +81,58 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def _snippets(docs: DataFrame, window: int, row_bits: int) -> DataFrame:
+def _snippets(docs: DataFrame, window: int, row_bits: int, held_bytes: int = 24 << 20) -> DataFrame:
     """(anchor, doc, start, count, snippet): neighbouring windows that look repeated, with their bytes.
 
-    A run that a smaller doc_id of the same block also has is settled at once
-    and carries no snippet.
+    A run that a smaller doc_id of the same task also has is settled at once and
+    carries no snippet.  A task looks back over about ``held_bytes`` of text.
     """
     sketch = count_anchors(docs, _bytes, window, row_bits, BLOCK)
 
+    def looked_at(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, before: int) -> np.ndarray:
+        """Rows of anchor, document, start, windows, place in the held text, hash of the snippet."""
+        values, first = _bytes(data, offsets)
+        runs = anchor_runs(values, first, window)
+        hit = np.flatnonzero(sketch.value.repeated(runs.anchor))
+        start, count, anchor = runs.start[hit], runs.count[hit], runs.anchor[hit]
+        content = span_hashes(values, start, start + count + window - 1) ^ mix(anchor)
+        return np.stack([anchor.view(np.int64), ids[runs.doc[hit]], start - first[runs.doc[hit]], count, before + start,
+                         content.view(np.int64)])
+
+    def settle(held: list[np.ndarray], text: bytes) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate(held, axis=1)
+        known = found[1] > smallest_in_group(found[5], found[1])
+        for i in range(0, len(known), 50_000):
+            anchor, doc, start, count, place, _ = found[:, i:i + 50_000]
+            snippets = [None if k else text[a:b] for k, a, b in zip(
+                known[i:i + 50_000].tolist(), place.tolist(), (place + count + window - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+                 pa.array(snippets, pa.binary())], ["anchor", "doc", "start", "count", "snippet"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, texts, size = [], [], 0
         for batch in batches:
             ids = ids_or_last(batch.column(0))
             for row, offsets, data in text_blocks(batch.column(1), BLOCK):
-                values, first = _bytes(data, offsets)
-                runs = anchor_runs(values, first, window)
-                hit = np.flatnonzero(sketch.value.repeated(runs.anchor))
-                start, end, doc = runs.start[hit], runs.start[hit] + runs.count[hit] + window - 1, ids[row + runs.doc[hit]]
-                known = doc > smallest_in_group(span_hashes(values, start, end) ^ mix(runs.anchor[hit]), doc)
-                raw = data.tobytes()
-                snippets = [None if k else raw[a:b] for k, a, b in zip(known.tolist(), start.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.anchor[hit].view(np.int64)), pa.array(doc), pa.array((start - first[runs.doc[hit]]).astype(np.int32)),
-                     pa.array(runs.count[hit].astype(np.int32)), pa.array(snippets, pa.binary())],
-                    ["anchor", "doc", "start", "count", "snippet"])
+                held.append(looked_at(ids[row:], data, offsets, size))
+                texts.append(data.tobytes())
+                size += len(data)
+                if size >= held_bytes:
+                    yield from settle(held, b"".join(texts))
+                    held, texts, size = [], [], 0
+        if held:
+            yield from settle(held, b"".join(texts))
 
     return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc long, start int, count int, snippet binary")
 
 
-def _repeated_in(rows: pa.Table, window: int) -> pa.RecordBatch:
-    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has."""
+def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
+    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has; settled rows pass."""
+    settled = rows.column(4).is_null()
+    done, rows = rows.filter(settled).select(["doc", "start", "count"]), rows.filter(pc.invert(settled))
+    if not rows.num_rows:
+        return done
     doc, start, count = (rows.column(i).to_numpy() for i in (1, 2, 3))
     coded = rows.column(4).combine_chunks().dictionary_encode()
     which, distinct = coded.indices.to_numpy(), coded.dictionary
@@ -128,8 +152,8 @@ def _repeated_in(rows: pa.Table, window: int) -> pa.RecordBatch:
     gone = least[base[row] + step] < doc[row]
     new = gone & ~np.r_[False, gone[:-1] & (row[1:] == row[:-1])]
     lengths = np.bincount(np.cumsum(new)[gone] - 1, minlength=int(new.sum()))
-    return pa.RecordBatch.from_arrays([pa.array(doc[row[new]]), pa.array((start[row] + step)[new].astype(np.int32)),
-                                       pa.array(lengths.astype(np.int32))], ["doc", "start", "count"])
+    found = [doc[row[new]], (start[row] + step)[new].astype(np.int32), lengths.astype(np.int32)]
+    return pa.concat_tables([done, pa.table(found, ["doc", "start", "count"])])
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28, task_rows: int = 20_000) -> DataFrame:
@@ -140,8 +164,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28,
     a doc_id lose nothing; doc_id must be unique, though identical rows may
     repeat and are judged alike.
     """
-    found = store(_snippets(docs, window, row_bits))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in batches:
@@ -152,17 +174,18 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28,
                 held.append(batch.slice(0, cut))
                 batch = batch.slice(cut)
                 if batch.num_rows:
-                    yield _repeated_in(pa.Table.from_batches(held), window)
+                    yield from _repeated_in(pa.Table.from_batches(held), window).to_batches()
                     held, rows = [], 0
             if batch.num_rows:
                 held.append(batch)
                 rows += batch.num_rows
         if rows:
-            yield _repeated_in(pa.Table.from_batches(held), window)
+            yield from _repeated_in(pa.Table.from_batches(held), window).to_batches()
 
-    asked = found.where("snippet is not null").repartition("anchor").sortWithinPartitions("anchor")
-    marks = found.where("snippet is null").select("doc", "start", "count").unionByName(
-        asked.mapInArrow(search, "doc long, start int, count int"))
+    # Settled runs need no company, so they are dealt out by document.
+    found = _snippets(docs, window, row_bits).withColumn("anchor", F.when(
+        F.col("snippet").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("anchor")))
+    marks = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc long, start int, count int")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
