@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kinsight.llm import (
     exact_dedup,
+    hidden_markov,
     language_id,
     mixing,
     near_dedup,
@@ -66,6 +67,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of each document, learned from six of seven folds of doc_id; the seventh is held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = hidden_markov.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings of earlier documents, and a digest of what stays."""
     cut = suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
