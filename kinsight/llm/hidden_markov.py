@@ -27,7 +27,7 @@ from kinsight.llm.text_arrays import LOWER, text_blocks, word_hashes, word_spans
 CLASS_BITS = 10
 END = 0x1F3D5B79
 _SLICE = 8192
-_BLOCK = 6 << 20
+_BLOCK = 4 << 20
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,8 +157,14 @@ class HiddenMarkov:
         return share[begin[:-1]].sum(0, dtype=np.float64), moves * self.moves, emits
 
 
-def estimated(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, prior: np.ndarray, blend: float = 0.02) -> HiddenMarkov:
-    """A model from expected counts; ``blend`` of each state's emissions is the symbols' overall share."""
+def estimated(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, prior: np.ndarray) -> HiddenMarkov:
+    """A model from expected counts.
+
+    A state's emissions are blended with the symbols' overall shares, the more
+    so the more different symbols it has for its size (Witten-Bell smoothing).
+    """
+    kinds = (emits > 0.5).sum(0) + 1.0
+    blend = kinds / (emits.sum(0) + kinds)
     share = lambda x, axis: x / x.sum(axis, keepdims=True)
     return HiddenMarkov(share(first + 1, 0).astype(np.float32), share(moves + 1, 1).astype(np.float32),
                         ((1 - blend) * share(emits + prior[:, None], 0) + blend * prior[:, None]).astype(np.float32))

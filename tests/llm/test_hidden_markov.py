@@ -40,7 +40,7 @@ def test_forward_and_counts_match_all_paths():
     assert np.allclose(m.log10(symbols, begin), likely, atol=1e-4)
     for got, want in zip(m.expected(symbols, begin), (first, moves, emits), strict=True):
         assert np.allclose(got, want, atol=1e-4)
-    again = estimated(*m.expected(symbols, begin), np.full(n, 1 / n), 0)
+    again = estimated(*m.expected(symbols, begin), np.full(n, 1 / n))
     assert np.allclose(again.emits.sum(0), 1, atol=1e-5)
 
 
