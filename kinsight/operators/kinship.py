@@ -158,12 +158,12 @@ def answer_questions(questions: DataFrame, index: KinIndex, max_links: int = MAX
     q = (q.withColumn("_deeper", F.when(comparable, F.when(d2 > d1, F.col("id2")).otherwise(F.col("id1"))))
          .withColumn("_steps", F.when(comparable, F.abs(d2 - d1)).otherwise(F.lit(0))))
     q = lift(q, "_deeper", "_steps", index.jumps, "_lifted")
-    id1_anc = (F.when(has2 & ~ok2, _needed_chain_error(max_links))
-               .when(F.col("id1").isNull() | ~has2, F.lit(False))
+    id1_anc = (F.when(F.col("id1").isNull() | ~has2, F.lit(False))
+               .when(~ok2, _needed_chain_error(max_links))
                .when(~has1, F.col("dangling_2") & (F.col("top_id_2") == F.col("id1")))
                .otherwise(F.coalesce(comparable & (d2 > d1) & (F.col("_lifted") == F.col("id1")), F.lit(False))))
-    id2_anc = (F.when(has1 & ~ok1, _needed_chain_error(max_links))
-               .when(F.col("id2").isNull() | ~has1, F.lit(False))
+    id2_anc = (F.when(F.col("id2").isNull() | ~has1, F.lit(False))
+               .when(~ok1, _needed_chain_error(max_links))
                .when(~has2, F.col("dangling_1") & (F.col("top_id_1") == F.col("id2")))
                .otherwise(F.coalesce(comparable & (d1 > d2) & (F.col("_lifted") == F.col("id2")), F.lit(False))))
     rel = relation(F.col("mother_id_1"), F.col("mother_id_2"),

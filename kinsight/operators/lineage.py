@@ -213,11 +213,6 @@ def _fail_if_any(state: DataFrame, condition: F.Column, what: str) -> None:
         raise ChainTooDeepError(what)
 
 
-def _raise_when(condition: F.Column, value: F.Column, message: str) -> F.Column:
-    """``value``, or a task failure with ``message`` where ``condition`` holds."""
-    return F.when(condition, F.raise_error(F.lit(message))).otherwise(value)
-
-
 # --- whole-table views ---------------------------------------------------------
 
 def lineage_roots(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
@@ -340,10 +335,9 @@ def ancestors(people: DataFrame, seeds: DataFrame, max_links: int = MAX_LINKS) -
     """
     state = resolve_chains(people, max_links, with_chain=True)
     needed = state.join(seeds.select("person_id").distinct(), "person_id", "left_semi")
-    distance = _raise_when(_overflow(max_links), (F.col("_pos") + 1).cast("int"),
-                           f"a needed maternal chain exceeds {max_links} links or loops")
-    return (needed.select("person_id", "status", "dist", F.posexplode("chain").alias("_pos", "ancestor_id"))
-            .select("person_id", "ancestor_id", distance.alias("distance")))
+    _fail_if_any(needed, _overflow(max_links), f"a needed maternal chain exceeds {max_links} links or loops")
+    return (needed.select("person_id", F.posexplode("chain").alias("_pos", "ancestor_id"))
+            .select("person_id", "ancestor_id", (F.col("_pos") + 1).cast("int").alias("distance")))
 
 
 def descendants(people: DataFrame, seeds: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
@@ -360,9 +354,8 @@ def descendants(people: DataFrame, seeds: DataFrame, max_links: int = MAX_LINKS)
     wanted = seeds.select("person_id").where(F.col("person_id").isNotNull()).distinct()
     found = closure.join(wanted, "person_id", "left_semi")
     bad = (F.col("_pos") >= F.lit(max_links)) | (F.col("person_id") == F.col("descendant_id"))
-    distance = _raise_when(bad, (F.col("_pos") + 1).cast("int"),
-                           f"descent goes beyond {max_links} generations or loops")
-    return found.select("person_id", "descendant_id", distance.alias("distance"))
+    _fail_if_any(found, bad, f"descent goes beyond {max_links} generations or loops")
+    return found.select("person_id", "descendant_id", (F.col("_pos") + 1).cast("int").alias("distance"))
 
 
 def validate_people(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:

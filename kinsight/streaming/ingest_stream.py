@@ -38,11 +38,12 @@ class VisitIngestStore(SnapshotStore):
         return self.appended("quarantine", QUARANTINE)
 
     def append_lines(self, batch_key: str, lines: DataFrame) -> bool:
-        if self.has_batch(batch_key):
-            return False
+        """Add the lines not stored yet; returns False if there are none."""
         seen = self.visits().select(*KEY).unionByName(self.quarantine().select(*KEY))
         parsed = keys_not_seen(I.parse_visit_lines(lines), seen, KEY).persist()
         try:
+            if parsed.isEmpty():
+                return False
             self.commit(batch_key, parts={
                 "visits": parsed.where(F.col("reason").isNull()).select(*VISITS.names),
                 "quarantine": parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE.names),

@@ -53,9 +53,10 @@ class KinAnswerStore(SnapshotStore):
         return self.appended("answers", ANSWERS)
 
     def answer(self, batch_key: str, questions: DataFrame) -> bool:
-        if self.has_batch(batch_key):
-            return False
+        """Answer the questions not answered yet; returns False if there are none."""
         fresh = keys_not_seen(questions, self.answers(), ["question_id"])
+        if fresh.isEmpty():
+            return False
         self.commit(batch_key, parts={"answers": K.answer_questions(fresh, self.index())})
         self.compact("answers", ANSWERS)
         return True

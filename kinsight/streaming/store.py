@@ -46,7 +46,9 @@ class SnapshotStore:
         if self._log_rows is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log/*").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log_rows = sorted(rows, key=lambda r: r["version"])
         return self._log_rows
@@ -56,10 +58,6 @@ class SnapshotStore:
         log = self._log()
         return log[-1]["version"] if log else -1
 
-    def has_batch(self, batch_key: str) -> bool:
-        """Whether a batch with this key was already merged."""
-        return any(r["batch_key"] == batch_key for r in self._log())
-
     def snapshot_path(self, table: str) -> str | None:
         for row in reversed(self._log()):
             paths = json.loads(row["snapshots"] or "{}")

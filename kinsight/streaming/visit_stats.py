@@ -69,12 +69,17 @@ class VisitStatsStore(SnapshotStore):
         return self.snapshot(name, SCHEMAS[name])
 
     def merge(self, batch_key: str, visits: DataFrame) -> bool:
-        """Merge one batch of visit rows; returns False if the batch was merged before."""
-        if self.has_batch(batch_key):
-            return False
+        """Merge one batch of visit rows; returns False if it holds no line that is new.
+
+        Only the ledger of merged lines decides what is new.  ``batch_key`` is a
+        label in the commit log and may repeat.
+        """
         seen = self.appended("ledger", LEDGER)
         cols = ["user_id", "page_id", "dwell", *KEY]
         new = keys_not_seen(visits.select(*cols), seen, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        if new.isEmpty():
+            new.unpersist()
+            return False
         old = self.table("user_page_stats")
         delta = (new.groupBy(*PAIR)
                  .agg(F.count(F.lit(1)).alias("n_visits"), F.sum("dwell").alias("total_dwell")))
@@ -133,8 +138,8 @@ def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitS
     files.  Batches are contiguous ``landed_at`` ranges: each runs from the
     start of its first landing day to the start of the next batch, the first
     and last are open-ended, so every row falls in exactly one batch whatever
-    the session time zone.  Batches merged before (an earlier, interrupted
-    run) are skipped.  The list of landing days is small (one entry per
+    the session time zone.  Lines merged before are not
+    merged again, and files that land later on a day already merged are added.  The list of landing days is small (one entry per
     calendar day) and is the only thing brought to the driver.
     """
     day = F.to_date("landed_at")

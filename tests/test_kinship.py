@@ -221,3 +221,16 @@ def test_resolver_matches_generation_walk(spark):
         expected[i] = (top, d, top in mother)
     got = {r[0]: r[1:] for r in rows(L.lineage_roots(people))}
     assert got == expected
+
+
+@pytest.mark.parametrize("look", [lambda d: d.count(), lambda d: d.select(d.columns[1]).collect(), lambda d: d.collect()])
+def test_long_chains_fail_however_they_are_read(spark, look):
+    chain = [("p", i, i - 1 if i else None) for i in range(151)]
+    people = spark.createDataFrame([*chain, ("q", 500, 501), ("r", 501, None)], "name string, person_id long, mother_id long")
+    seed = lambda i: spark.createDataFrame([(i,)], "person_id long")
+    with pytest.raises(Exception, match="exceeds 100 links"):
+        look(L.ancestors(people, seed(150)))
+    with pytest.raises(Exception, match="beyond 100 generations"):
+        look(L.descendants(people, seed(0)))
+    look(L.ancestors(people, seed(500)))
+    look(L.descendants(people, seed(501)))

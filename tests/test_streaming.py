@@ -145,3 +145,25 @@ def test_parts_are_compacted_without_changing_rows(spark, tmp_path):
     reopened = SnapshotStore(spark, str(tmp_path / "store"))
     assert len(reopened.part_paths("t")) == 2
     assert sorted(r[0] for r in reopened.appended("t", schema).collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14]
+
+
+def test_later_files_of_a_merged_day_are_added(spark, visits, tmp_path):
+    root = str(tmp_path / "store")
+    merge_in_landing_order(spark, visits, VisitStatsStore(spark, root, tables=("user_page_stats",)))
+    late = spark.createDataFrame([(7, 12, 5, "f9", 1, _at(1, 18))], PAGE_VISITS)
+    store = VisitStatsStore(spark, root, tables=("user_page_stats",))
+    merge_in_landing_order(spark, visits.unionByName(late), store)
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits.unionByName(late)))
+
+
+def test_second_source_with_its_own_checkpoint_is_added(spark, visits, tmp_path):
+    store = VisitStatsStore(spark, str(tmp_path / "visits"), tables=("user_page_stats",))
+    lines = VisitIngestStore(spark, str(tmp_path / "lines"))  # raw lines made up for the test
+    for i, part in enumerate(["landed_at < '2026-03-05'", "landed_at >= '2026-03-05'"]):
+        source, raw = str(tmp_path / f"in{i}"), str(tmp_path / f"raw{i}")
+        visits.where(part).write.parquet(source)
+        start_visit_stats_stream(spark, source, store, str(tmp_path / f"c{i}")).awaitTermination()
+        spark.createDataFrame([(f"{i}.tsv", 1, "1\t10\t5", _at(1))], VISIT_LOG_LINES).write.parquet(raw)
+        start_visit_ingest_stream(spark, raw, lines, str(tmp_path / f"r{i}")).awaitTermination()
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+    assert lines.visits().count() == 2

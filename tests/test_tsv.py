@@ -1,5 +1,6 @@
 """Tab-separated results read back exactly, nulls included."""
 
+import pytest
 from pyspark.sql import types as T
 
 from kinsight.sources.tsv import read_tsv, write_tsv
@@ -19,3 +20,16 @@ def test_round_trip_with_nulls(spark, out_dir):
 def test_empty_result_still_writes_folder(spark, out_dir):
     write_tsv(spark.createDataFrame([], SCHEMA), out_dir)
     assert rows(read_tsv(spark, out_dir, SCHEMA)) == []
+
+
+def test_texts_come_back_exactly(spark, out_dir):
+    texts = [" Eva ", "None", "", '"Bea', "a\\b", "#x", "é", None]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "name string, n long")
+    assert write_tsv(df, out_dir) == len(texts)
+    assert rows(read_tsv(spark, out_dir, df.schema)) == rows(df)
+
+
+@pytest.mark.parametrize("text", ["a\tb", "a\nb", "\\N"])
+def test_texts_that_do_not_fit_are_refused(spark, out_dir, text):
+    with pytest.raises(Exception, match="cannot carry"):
+        write_tsv(spark.createDataFrame([(text,)], "name string"), out_dir)
