@@ -7,9 +7,10 @@ from short keys that occur more than once, as no other can meet.
 
 Documents with equal sets count as one.  Each table key has a pivot, and every
 document is first compared with the two pivots it meets most often, which joins
-large groups of copies at a linear cost.  Table keys that then still hold several groups are searched for pairs
-across groups whose signatures agree enough.  All links are confirmed on the
-full shingle sets.
+large groups of copies at a linear cost.  Table keys that then still hold several
+groups are searched for pairs across groups whose signatures agree enough and
+whose odd sketches do not rule a link out.  All links are confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from kinsight.llm.text_arrays import LOWER, mix, span_hashes, text_blocks, word_
 
 KEYS = 10        # short keys on each side
 KEY_HASHES = 3   # MinHash values in a short key
+SKETCH_BYTES = 256
 _HASH_BITS = 50
 _RNG = np.random.default_rng(99)
 _FACTORS = _RNG.integers(1, 2**63, 2 * KEYS * KEY_HASHES, dtype=np.uint64) | np.uint64(1)
@@ -52,16 +54,32 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return found & np.uint64((1 << _HASH_BITS) - 1), edges
 
 
+def odd_sketches(found: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each set a row of bits, each telling whether an odd number of its members fall there.
+
+    Members that two sets share cancel out, so their rows never differ in more
+    bits than the sets differ in members.
+    """
+    bits = np.zeros((len(edges) - 1) * SKETCH_BYTES, dtype=np.uint8)
+    bit = (found & np.uint64(8 * SKETCH_BYTES - 1)).astype(np.int64)
+    row = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    np.bitwise_xor.at(bits, row * SKETCH_BYTES + (bit >> 3), (1 << (bit & 7)).astype(np.uint8))
+    return bits.reshape(-1, SKETCH_BYTES)
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """(doc, shingles, sketch): the full shingle set of each document and its odd sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in text_blocks(batch.column(1)):
                 found, edges = shingle_sets(data, offsets, words)
                 sets = [found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(sets, pa.binary())],
-                                                 ["doc", "shingles"])
+                sketches = [s.tobytes() for s in odd_sketches(found, edges)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(sets)), pa.array(sets, pa.binary()), pa.array(sketches, pa.binary())],
+                    ["doc", "shingles", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc long, shingles binary, sketch binary")
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -168,8 +186,9 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int, members: int
 def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in one table key but in different groups, with similar signatures.
 
-    ``keyed``: key, slot, doc, component, n, signature.  A pair that meets in
-    several tables is returned for the first of them only.
+    ``keyed``: key, slot, doc, component, n, signature, sketch.  Pairs whose
+    sketches prove that their sets differ too much are left out.  A pair that
+    meets in several tables is returned for the first of them only.
     """
     schema = "a long, b long"
 
@@ -177,6 +196,7 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
         for group in _groups(batches, 1):
             slot, doc, component, n = (group.column(i).to_numpy() for i in (1, 2, 3, 4))
             marks = np.frombuffer(b"".join(group.column(5).to_pylist()), np.uint8).reshape(len(doc), -1)
+            sketch = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(doc), -1)
             for i in range(0, len(doc), 64):
                 rows = slice(i, i + 64)
                 same = np.zeros((len(doc[rows]), len(doc)), dtype=np.uint8)
@@ -185,6 +205,9 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
                 near = (same >= agree * marks.shape[1]) & (component[rows, None] > component[None]) & (
                     100 * np.minimum(n[rows, None], n[None]) >= percent * np.maximum(n[rows, None], n[None]))
                 a, b = np.nonzero(near)
+                differ = np.bitwise_count(sketch[i + a] ^ sketch[b]).sum(1, dtype=np.int64)
+                possible = (100 + percent) * differ <= (100 - percent) * (n[i + a] + n[b])
+                a, b = a[possible], b[possible]
                 short = (marks[i + a] == marks[b]).reshape(len(a), 2, KEYS, KEY_HASHES).all(3).argmax(2)
                 first = short[:, 0] * KEYS + short[:, 1] == slot[0]
                 a, b = a[first], b[first]
@@ -221,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     met = store(keys.join(pivots.select("key"), "key").select("doc").distinct())
     texts = docs.select("doc_id", "text").join(met.hint("shuffle_hash"), F.col("doc_id") == F.col("doc"), "left_semi")
-    shingles = store(_sets(texts, shingle_words).dropDuplicates(["doc"]))
+    full = store(_sets(texts, shingle_words).dropDuplicates(["doc"]))
+    shingles, sketches = full.select("doc", "shingles"), full.select("doc", "sketch")
     links = store(_confirmed(pairs, shingles, percent))
     groups = store(connected_components(links))
 
@@ -229,8 +253,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "doc", F.coalesce("component", "doc").alias("component"))
     keyed = keys.join(label, "doc")
     split = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = keyed.join(split.select("key"), "key").join(sets.select("doc", "n", "signature"), "doc")
-    across = store(_across_groups(unsettled.select("key", "slot", "doc", "component", "n", "signature"), percent / 100 - 0.2, percent)
+    unsettled = (keyed.join(split.select("key"), "key").join(sets.select("doc", "n", "signature"), "doc").join(sketches, "doc")
+                 .select("key", "slot", "doc", "component", "n", "signature", "sketch"))
+    across = store(_across_groups(unsettled, percent / 100 - 0.2, percent)
                    .join(pairs, ["a", "b"], "left_anti"))
     more = store(_confirmed(across, shingles, percent))
     if not more.isEmpty():

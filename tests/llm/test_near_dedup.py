@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kinsight.llm.components import connected_components
-from kinsight.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from kinsight.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, odd_sketches
 
 from .samples import SCHEMA, documents, odd_texts
 
@@ -59,6 +60,17 @@ def test_groups_match_all_pairs(spark, k, seed):
     assert got == expected(texts, k)
 
 
+def test_sketches_never_overstate_how_much_sets_differ():
+    r = np.random.default_rng(3)
+    for size in (0, 1, 150, 9000):
+        shared = r.integers(0, 2**50, size, dtype=np.uint64)
+        sets = [np.unique(np.r_[shared, r.integers(0, 2**50, own, dtype=np.uint64)]) for own in (0, 7, 300)]
+        rows = odd_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+        for a, x in zip(sets, rows, strict=True):
+            for b, y in zip(sets, rows, strict=True):
+                assert int(np.bitwise_count(x ^ y).sum()) <= len(np.setxor1d(a, b))
+
+
 def test_dropping_keeps_one_of_each_group(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
