@@ -135,10 +135,13 @@ def register_people(parsed: DataFrame) -> DataFrame:
 
 
 def _with_conflicts(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``_conflict``.  Bad lines have no person id to join on and stay where they are."""
+    good, bad = parsed.where(F.col("reason").isNull()), parsed.where(F.col("reason").isNotNull())
     conflicting = (register_versions(parsed).where(F.col("n_versions") > 1)
                    .select("person_id", F.lit(True).alias("_conflict")))
-    return (parsed.join(conflicting, "person_id", "left")
-            .withColumn("_conflict", F.coalesce("_conflict", F.lit(False))))
+    return (good.join(conflicting, "person_id", "left")
+            .withColumn("_conflict", F.coalesce("_conflict", F.lit(False)))
+            .unionByName(bad.withColumn("_conflict", F.lit(False))))
 
 
 def register_quarantine(parsed: DataFrame) -> DataFrame:

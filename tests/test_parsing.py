@@ -1,6 +1,7 @@
 """Raw visit lines and register lines: what is good, what is set aside and why."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinsight.operators import ingest as I
 from kinsight.sources.tables import REGISTER_LINES, VISIT_LOG_LINES
@@ -109,3 +110,17 @@ def test_register_conflicts_and_copies(spark):
         ("b.tsv", 2, "conflicting_person_id"), ("b.tsv", 3, "conflicting_person_id"),
         ("b.tsv", 4, "wrong_field_count")]
     assert rows(I.register_file_audit(parsed)) == [("a.tsv", 3, 3, 0, 1, 1), ("b.tsv", 4, 3, 1, 3, 0)]
+
+
+def test_bad_register_lines_stay_spread(spark):
+    lines = spark.range(0, 4000, 1, 8).select(
+        F.lit("r.tsv").alias("register_file"), F.col("id").cast("int").alias("line_no"),
+        F.when(F.col("id") % 100 == 0, F.concat(F.lit("Ana\t"), F.col("id"), F.lit("\tNone"))).otherwise("bad").alias("line"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = I.register_quarantine(I.parse_register_lines(lines)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in found) == 3960
+    assert max(r["count"] for r in found) <= 500
