@@ -33,6 +33,7 @@ DELIVERY_KEY = ["log_file", "line_no"]
 # small users cost little and stay near-exact; relative error about
 # 1.04 / sqrt(2^k) for large groups.
 USER_PAGES_LG_K = 12
+TOP_USER_LG_K = 15
 PAGE_USERS_LG_K = 14
 
 
@@ -156,8 +157,12 @@ def approx_page_stats(visits: DataFrame, lg_k: int = PAGE_USERS_LG_K) -> DataFra
             .agg(F.count(F.lit(1)).alias("n_visits"), _estimate("user_id", lg_k).alias("n_users_est")))
 
 
-def approx_top_user_by_distinct_pages(visits: DataFrame, lg_k: int = USER_PAGES_LG_K) -> DataFrame:
-    """A user with (nearly) the most distinct pages, from the estimates."""
+def approx_top_user_by_distinct_pages(visits: DataFrame, lg_k: int = TOP_USER_LG_K) -> DataFrame:
+    """A user with (nearly) the most distinct pages, from the estimates.
+
+    The largest of many estimates tends to be too high, so this uses finer
+    sketches than the estimate per user.
+    """
     return (approx_distinct_pages_per_user(visits, lg_k)
             .orderBy(F.col("n_pages_est").desc(), F.col("user_id").asc()).limit(1))
 

@@ -40,3 +40,9 @@ def test_estimated_top_user(visits):
     (user, est), = V.approx_top_user_by_distinct_pages(visits).collect()
     assert abs(est - exact[user]) <= 0.05 * exact[user]
     assert exact[user] >= 0.9 * max(exact.values())
+
+
+def test_estimated_top_of_many_equal_users(spark):
+    visits = spark.range(1500 * 2000).selectExpr("id % 1500 AS user_id", "id AS page_id")
+    (_, est), = V.approx_top_user_by_distinct_pages(visits).collect()
+    assert abs(est - 2000) <= 0.025 * 2000
