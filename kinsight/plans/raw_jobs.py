@@ -1,13 +1,13 @@
 """Jobs that start from raw text lines: visit log files and register extracts.
 
-Each parses the lines once (a map-side projection), persists the parsed
-lines, sets the bad ones aside in a quarantine folder with a reason, and then
-answers its question from the good ones.
+Each sets the bad lines aside in a quarantine folder with a reason, and then
+answers its question from the good ones.  Parsing is a cheap map-side
+projection, so the lines are scanned again for each output, with the columns it
+needs, rather than kept.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +36,9 @@ def ingest_visit_logs_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     Returns the stored visits table, one row per good delivered line.
     """
     root = out_dir or fresh_output_dir(spark, "ingest_visit_logs")
-    parsed = _parsed_visit_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        I.good_visits(parsed).write.parquet(f"{root}/visits")
-        I.visit_quarantine(parsed).write.parquet(f"{root}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = _parsed_visit_lines(spark, data_dir)
+    I.good_visits(parsed).write.parquet(f"{root}/visits")
+    I.visit_quarantine(parsed).write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/visits")
 
 
@@ -57,7 +54,7 @@ def log_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visits_from_raw(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Good visits from the raw lines; the quarantine is written under ``root``."""
-    parsed = _parsed_visit_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = _parsed_visit_lines(spark, data_dir)
     I.visit_quarantine(parsed).write.parquet(f"{root}/quarantine")
     return I.good_visits(parsed)
 
@@ -97,12 +94,9 @@ def ingest_register_job(spark: SparkSession, data_dir: str, out_dir: str | None
     one aggregate; the job fails if it finds one.
     """
     root = out_dir or fresh_output_dir(spark, "ingest_register")
-    parsed = _parsed_register_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        I.register_people(parsed).write.parquet(f"{root}/people")
-        I.register_quarantine(parsed).write.parquet(f"{root}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = _parsed_register_lines(spark, data_dir)
+    I.register_people(parsed).write.parquet(f"{root}/people")
+    I.register_quarantine(parsed).write.parquet(f"{root}/quarantine")
     people = spark.read.parquet(f"{root}/people")
     check = people.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("person_id").alias("ids")).first()
     if check["n"] != check["ids"]:
@@ -121,7 +115,7 @@ def register_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _people_from_register(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    parsed = _parsed_register_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = _parsed_register_lines(spark, data_dir)
     I.register_quarantine(parsed).write.parquet(f"{root}/quarantine")
     return I.register_people(parsed)
 
