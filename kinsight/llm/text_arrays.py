@@ -22,7 +22,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 4 << 20, max_rows: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) for runs of at most ``max_rows`` rows and about ``max_bytes``.
 
     A longer text makes a block of its own.  Nulls count as empty texts.
@@ -68,7 +68,7 @@ class _Powers:
 
     def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if self._kept is None or len(self._kept[0]) < n:
-            size = 1 << max(20, (n - 1).bit_length())
+            size = (1 << max(20, (n - 2).bit_length())) + 1
             out = []
             for base in (_BASE, pow(_BASE, -1, 2**64)):
                 p = np.full(size, base, dtype=np.uint64)
