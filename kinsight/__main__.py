@@ -5,7 +5,8 @@
 
 The job reads its tables from the data folder and its result is written to
 ``--out`` as Parquet (``--format tsv`` for headerless tab-separated text).
-``--more-than`` and ``--min-users`` set the thresholds of the jobs that have them.
+``--more-than`` and ``--min-users`` set the thresholds of the jobs that have them,
+``--out-dir`` the folder for the files that some jobs write besides their result.
 On a cluster, submit with spark-submit and set ``spark.checkpoint.dir`` to a
 shared folder.
 """
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
     parser.add_argument("--more-than", type=int, help="count only pages a user visited more often than this")
     parser.add_argument("--min-users", type=int, help="count only pages with at least this many users")
+    parser.add_argument("--out-dir", help="folder for the job's own files, such as bad lines or one folder per answer")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit, else local[*])")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,8 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir or not args.out:
         parser.error("give a known job, a data folder and --out")
-    thresholds = {k: v for k in ("more_than", "min_users") if (v := getattr(args, k)) is not None}
-    if unknown := thresholds.keys() - inspect.signature(available[args.job]).parameters:
+    options = {k: v for k in ("more_than", "min_users", "out_dir") if (v := getattr(args, k)) is not None}
+    if unknown := options.keys() - inspect.signature(available[args.job]).parameters:
         parser.error(f"{args.job} does not take --{sorted(unknown)[0].replace('_', '-')}")
 
     from pyspark import SparkConf
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         # not launched by spark-submit: run in this process
         builder = builder.master("local[*]")
     spark = builder.getOrCreate()
-    result = available[args.job](spark, args.data_dir, **thresholds)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.format == "tsv":
         write_tsv(result, args.out)
     else:

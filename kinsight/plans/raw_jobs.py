@@ -17,6 +17,8 @@ from kinsight.operators import visits as V
 from kinsight.plans.outputs import publish
 from kinsight.session import fresh_output_dir
 from kinsight.sources.tables import read_table
+from kinsight.sources.text_files import read_visit_log_folder
+from kinsight.sources.tsv import read_tsv, write_tsv
 
 DEFAULT_MORE_THAN = 1
 DEFAULT_MIN_USERS = 6
@@ -87,6 +89,36 @@ def most_visited_pages_from_raw_logs_job(spark: SparkSession, data_dir: str,
     return publish(spark, result, "most_visited_pages", f"{root}/result")
 
 
+def visit_questions_from_log_folder_job(spark: SparkSession, log_folder: str,
+                                        more_than: int = DEFAULT_MORE_THAN, min_users: int = DEFAULT_MIN_USERS,
+                                        out_dir: str | None = None) -> DataFrame:
+    """All three visit questions from a folder of raw log files, subfolders included.
+
+    Under ``out_dir`` each answer goes to its own folder as tab-separated text,
+    and bad lines to ``quarantine`` (Parquet) with file, line number and reason.
+    Returns the rows of all answers, told apart by ``question``; columns that an
+    answer lacks are null.
+    """
+    root = out_dir or fresh_output_dir(spark, "visit_questions_from_log_folder")
+    parsed = I.parse_visit_lines(read_visit_log_folder(spark, log_folder))
+    I.visit_quarantine(parsed).write.parquet(f"{root}/quarantine")
+    V.user_page_stats(I.good_visits(parsed)).write.parquet(f"{root}/user_page_stats")
+    stats = spark.read.parquet(f"{root}/user_page_stats")
+    answers = {
+        "top_user": V.top_user_by_distinct_pages(V.pages_per_user_from_stats(stats)),
+        "top_page_per_user": V.top_page_per_user(stats, more_than),
+        "most_visited_pages": V.most_visited_pages(V.page_stats_from_stats(stats), min_users),
+    }
+    columns = ["user_id", "page_id", "n_pages", "n_visits", "n_users", "total_dwell"]
+    rows = []
+    for question, answer in answers.items():
+        write_tsv(answer, f"{root}/{question}")
+        written = read_tsv(spark, f"{root}/{question}", answer.schema)
+        rows.append(written.select(F.lit(question).alias("question"), *[
+            F.col(c) if c in written.columns else F.lit(None).cast("long").alias(c) for c in columns]))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def ingest_register_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse register extracts into a person table (one row per id) and a quarantine.
 

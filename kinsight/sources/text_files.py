@@ -1,41 +1,61 @@
 """Readers for plain text inputs: visit log folders and person files.
 
 Visit logs are headerless, tab-separated ``user_id, page_id, dwell`` lines,
-one file per delivery, with LF or CRLF line ends.  A person file holds
+one file per delivery, with LF or CRLF line ends.  They are read as numbered
+lines, good or bad, for the ingest jobs to sort out.  A person file holds
 ``name, person_id, mother_id`` lines where the text ``None`` means "no
-mother".  Lines are read as text and checked with the same rules as the
-ingest jobs; unlike those jobs (which set bad lines aside), these readers
-fail on the first bad line, for inputs that must be clean.
+mother"; its reader fails on the first bad line, for inputs that must be clean.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinsight.operators.ingest import parse_register_lines, parse_visit_lines
+from kinsight.operators.ingest import parse_register_lines
+from kinsight.session import fresh_output_dir
 
 
-def _lines(spark: SparkSession, path: str, file_col: str) -> DataFrame:
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias(file_col), F.lit(0).alias("line_no"),
-        F.col("value").alias("line"), F.lit(None).cast("timestamp").alias("landed_at"))
+def _path_below(spark: SparkSession, folder: str) -> F.Column:
+    """Each file's path below ``folder``, as its name is spelled."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/")
+    # url_decode would turn a plus sign into a space
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(full, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substring(path, F.lit(len(root) + 2), F.length(path))
 
 
-def _fail_on_bad(parsed: DataFrame, what: str) -> F.Column:
-    return F.when(F.col("reason").isNotNull(), F.raise_error(
-        F.concat(F.lit(f"bad {what} line ("), F.col("reason"), F.lit("): "), F.col("line"))))
+def read_visit_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file below ``folder``: ``log_file, line_no, line, landed_at``.
 
+    ``log_file`` is the path below the folder, ``line_no`` counts from 1 in each
+    file, ``landed_at`` is the file's modification time.  Only a line feed ends
+    a line; the rest of the text stays as it is, but for a byte order mark at
+    the start of a file, which is dropped.  Files whose names begin with ``_``
+    or ``.`` are left out.
 
-def read_visit_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Visits from a folder of raw log files: ``user_id, page_id, dwell, log_file``.
-
-    Every line must be three tab-separated ASCII-digit fields; any other line
-    makes the read fail.
+    Large files are read in blocks by many tasks.  The lines are written once to
+    the shared folder with their place in the block, and numbered by adding the
+    lines of the file's earlier blocks, of which there is one row each.
     """
-    parsed = parse_visit_lines(_lines(spark, path, "log_file"))
-    return parsed.select(F.coalesce(_fail_on_bad(parsed, "visit").cast("bigint"), F.col("user_id")).alias("user_id"),
-                         "page_id", "dwell", "log_file")
+    landed = fresh_output_dir(spark, "log_lines")
+    (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+     .select(_path_below(spark, folder).alias("log_file"), F.col("_metadata.file_block_start").alias("block"),
+             F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+             F.col("_metadata.file_modification_time").alias("landed_at"))
+     .write.parquet(landed))
+    lines = spark.read.parquet(landed)
+    earlier = Window.partitionBy("log_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("log_file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("log_file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return lines.join(blocks, ["log_file", "block"]).select(
+        "log_file", (F.col("before") + F.col("place") - F.col("first") + 1).cast("int").alias("line_no"), "line", "landed_at")
+
+
+def _fail_on_bad(parsed: DataFrame, what: str) -> F.Column:
+    return F.when(F.col("reason").isNotNull(), F.raise_error(
+        F.concat(F.lit(f"bad {what} line ("), F.col("reason"), F.lit("): "), F.col("line"))))
 
 
 def read_people_file(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +65,8 @@ def read_people_file(spark: SparkSession, path: str) -> DataFrame:
     ``None`` in the mother field means no mother.  Fails on a malformed line
     and on a person id given twice (checked with one aggregate).
     """
-    lines = _lines(spark, path, "register_file").drop("landed_at")
-    parsed = parse_register_lines(lines)
+    parsed = parse_register_lines(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("register_file"), F.lit(0).alias("line_no"), F.col("value").alias("line")))
     people = parsed.select(
         "name",
         F.coalesce(_fail_on_bad(parsed, "person").cast("bigint"), F.col("person_id")).alias("person_id"),
