@@ -23,9 +23,11 @@ exactly one row per id, so adaptive execution's skew-join handling can split
 that hot key's partition of the moving side into many tasks, each joined to
 the single target row; no group is ever gathered in one task.
 
+Questions about some people start from those people and walk the jump tables
+that the rounds leave behind (:func:`_walk`), so nothing is built for the rest.
+
 Optionally every row also carries its chain as an array (mother first, the end
-of the chain last), which gives the ancestor lists and root-to-person paths.
-Arrays are capped at ``max_links + 1`` entries, so a row never holds more than
+of the chain last), which gives every person's ancestor list.  Arrays are capped at ``max_links + 1`` entries, so a row never holds more than
 that many ids.
 """
 
@@ -154,8 +156,8 @@ def resolve_chains(people: DataFrame, max_links: int = MAX_LINKS, with_chain: bo
         if n_moving == 0:
             state = _union_all(parts)
             if not exhaustive or extended or n_open <= limit:
-                if jumps is not None:
-                    # a lift never needs more links than the deepest resolved chain
+                if jumps is not None and not n_open:
+                    # nobody needs more links than the deepest chain; loops need them all
                     del jumps[max(2, deepest.bit_length()):]
                 return state
             # every open chain consists of open rows only, so one that has
@@ -296,12 +298,16 @@ def deepest_lineages(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame
     down to the person (depth + 1 ids).  When no root has a child every root is
     its own one-id path.
     """
-    state = resolve_chains(people, max_links, with_chain=True, exhaustive=True)
-    rows = _root_rows(state, max_links).select(
-        F.col("ptr").alias("root_id"), F.col("top_name").alias("root_name"), "person_id",
-        F.col("dist").alias("depth"),
-        F.concat(F.reverse("chain"), F.array("person_id")).alias("path"))
-    return _at_greatest_depth(rows)
+    jumps: list = []
+    state = resolve_chains(people, max_links, exhaustive=True, jumps=jumps)
+    deepest = _at_greatest_depth(_root_rows(state, max_links).select(
+        F.col("ptr").alias("root_id"), F.col("top_name").alias("root_name"), "person_id", F.col("dist").alias("depth")))
+    above = (_walk(deepest, jumps, "person_id", "ancestor_id")
+             .groupBy(F.col("seed").alias("person_id"))
+             .agg(F.sort_array(F.collect_list(F.struct("distance", "at")), asc=False)["at"].alias("above")))
+    return deepest.join(above, "person_id", "left").select(
+        "root_id", "root_name", "person_id", "depth",
+        F.concat(F.coalesce("above", F.array().cast(_ID_ARRAY)), F.array("person_id")).alias("path"))
 
 
 def deepest_generation_counts(people: DataFrame, max_links: int = MAX_LINKS,
@@ -327,35 +333,56 @@ def top_root_by_descendants(people: DataFrame, max_links: int = MAX_LINKS,
 
 # --- questions about given people ---------------------------------------------
 
+def _walk(seeds: DataFrame, jumps: list, here: str, there: str) -> DataFrame:
+    """Everyone on the lines from ``seeds.person_id``: ``seed, at, distance``.
+
+    ``here`` and ``there`` are the columns of the jump tables to go from and to:
+    up with ``person_id, ancestor_id``, down the other way round.  Round k moves
+    all found so far, at distances below 2**k, by 2**k links, so every distance
+    comes up once; a round that finds nobody is the last.
+    """
+    start = seeds.select(F.col("person_id").alias("seed"), F.col("person_id").alias("at"), F.lit(0).alias("distance"))
+    found = [start.where(F.col("seed").isNotNull()).distinct()]
+    for k, table in enumerate(jumps):
+        step = table.select(F.col(here).alias("_from"), F.col(there).alias("_to"))
+        moved = (_union_all(found).join(step, F.col("at") == F.col("_from"))
+                 .select("seed", F.col("_to").alias("at"), (F.col("distance") + F.lit(1 << k)).alias("distance"))
+                 .checkpoint(eager=True))
+        if moved.isEmpty():
+            break
+        found.append(moved)
+    return _union_all(found).where(F.col("distance") > 0)
+
+
+def _asked_lines(people: DataFrame, seeds: DataFrame, max_links: int, here: str, there: str, problem: str) -> DataFrame:
+    """:func:`_walk` over ``people``; fails when a line goes on beyond ``max_links`` or comes back to its seed."""
+    jumps: list = []
+    resolve_chains(people, max_links, jumps=jumps)
+    found = _walk(seeds, jumps[:(max_links + 1).bit_length()], here, there)
+    _fail_if_any(found, (F.col("distance") > F.lit(max_links)) | (F.col("seed") == F.col("at")), problem)
+    return found
+
+
 def ancestors(people: DataFrame, seeds: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Chains of the given people: ``person_id, ancestor_id, distance``.
 
     ``seeds`` has a ``person_id`` column.  Seeds without a row or without a
     mother give no rows.  Fails when a needed chain is too long or loops.
     """
-    state = resolve_chains(people, max_links, with_chain=True)
-    needed = state.join(seeds.select("person_id").distinct(), "person_id", "left_semi")
-    _fail_if_any(needed, _overflow(max_links), f"a needed maternal chain exceeds {max_links} links or loops")
-    return (needed.select("person_id", F.posexplode("chain").alias("_pos", "ancestor_id"))
-            .select("person_id", "ancestor_id", (F.col("_pos") + 1).cast("int").alias("distance")))
+    found = _asked_lines(people, seeds, max_links, "person_id", "ancestor_id",
+                         f"a needed maternal chain exceeds {max_links} links or loops")
+    return found.select(F.col("seed").alias("person_id"), F.col("at").alias("ancestor_id"), "distance")
 
 
 def descendants(people: DataFrame, seeds: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Everyone below the given ids: ``person_id, descendant_id, distance``.
 
-    A seed needs no row of its own (a dangling mother id has children).  The
-    chains are resolved once and read backwards: ``d`` descends from ``s`` at
-    distance ``k`` exactly when ``s`` is the k-th entry of ``d``'s chain.
-    Fails when descent goes beyond ``max_links`` generations or loops.
+    A seed needs no row of its own (a dangling mother id has children).  Fails
+    when descent goes beyond ``max_links`` generations or loops.
     """
-    state = resolve_chains(people, max_links, with_chain=True)
-    closure = state.select(F.col("person_id").alias("descendant_id"),
-                           F.posexplode("chain").alias("_pos", "person_id"))
-    wanted = seeds.select("person_id").where(F.col("person_id").isNotNull()).distinct()
-    found = closure.join(wanted, "person_id", "left_semi")
-    bad = (F.col("_pos") >= F.lit(max_links)) | (F.col("person_id") == F.col("descendant_id"))
-    _fail_if_any(found, bad, f"descent goes beyond {max_links} generations or loops")
-    return found.select("person_id", "descendant_id", (F.col("_pos") + 1).cast("int").alias("distance"))
+    found = _asked_lines(people, seeds, max_links, "ancestor_id", "person_id",
+                         f"descent goes beyond {max_links} generations or loops")
+    return found.select(F.col("seed").alias("person_id"), F.col("at").alias("descendant_id"), "distance")
 
 
 def validate_people(people: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:

@@ -20,7 +20,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "kinsight", extra: dict | None = None) -> SparkSession:
-    """Session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
+    """Session with the settings the jobs are tuned for (AQE on, UTC, no UI, checkpoints deleted once unused)."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

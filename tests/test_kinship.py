@@ -4,6 +4,10 @@ Ana's family is wide and shallow; two roots named Hana have narrow, deep
 families; Pia is childless; mother 99 has no row; person 42 is named None.
 """
 
+import gc
+import time
+from pathlib import Path
+
 import pytest
 
 from kinsight.operators import kinship as K
@@ -234,3 +238,34 @@ def test_long_chains_fail_however_they_are_read(spark, look):
         look(L.descendants(people, seed(0)))
     look(L.ancestors(people, seed(500)))
     look(L.descendants(people, seed(501)))
+
+
+@pytest.mark.parametrize("length", [2, 10, 120])
+def test_loops_of_any_length_fail_only_where_asked(spark, length):
+    loop = [("x", 1000 + i, 1000 + (i + 1) % length) for i in range(length)]
+    people = spark.createDataFrame([*REGISTER, *loop, ("below", 2000, 1000)], PEOPLE)
+    seed = lambda i: spark.createDataFrame([(i,)], "person_id long")
+    for inside in (1000, 2000):
+        with pytest.raises(L.ChainTooDeepError):
+            L.ancestors(people, seed(inside))
+    with pytest.raises(L.ChainTooDeepError):
+        L.descendants(people, seed(1000))
+    assert L.descendants(people, seed(2000)).count() == 0
+    assert rows(L.ancestors(people, seed(13))) == [(13, 10, 3), (13, 11, 2), (13, 12, 1)]
+    assert len(rows(L.deepest_lineages(people))) == 3
+
+
+def test_unused_checkpoints_are_deleted(spark, people):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    counts = L.descendant_counts(people)
+    made = set(folder.glob("rdd-*")) - before
+    assert made and counts.count() == 4
+    del counts
+    for _ in range(60):
+        gc.collect()
+        spark._jvm.System.gc()
+        if not any(p.exists() for p in made):
+            return
+        time.sleep(0.5)
+    raise AssertionError(f"{sum(p.exists() for p in made)} of {len(made)} checkpoints are left")
