@@ -345,10 +345,11 @@ def _walk(seeds: DataFrame, jumps: list, here: str, there: str) -> DataFrame:
     found = [start.where(F.col("seed").isNotNull()).distinct()]
     for k, table in enumerate(jumps):
         step = table.select(F.col(here).alias("_from"), F.col(there).alias("_to"))
+        seen = Observation()
         moved = (_union_all(found).join(step, F.col("at") == F.col("_from"))
                  .select("seed", F.col("_to").alias("at"), (F.col("distance") + F.lit(1 << k)).alias("distance"))
-                 .checkpoint(eager=True))
-        if moved.isEmpty():
+                 .observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True))
+        if not seen.get["rows"]:
             break
         found.append(moved)
     return _union_all(found).where(F.col("distance") > 0)
