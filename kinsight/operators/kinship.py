@@ -54,6 +54,26 @@ def children_of(people: DataFrame, ids: DataFrame) -> DataFrame:
     return kids.join(ids.select("person_id").distinct(), "person_id", "left_semi")
 
 
+def siblings_of(people: DataFrame, ids: DataFrame) -> DataFrame:
+    """``person_id, sibling_id, mother_id``: other people with the mother of an asked id (her row is not needed)."""
+    born = people.where(F.col("mother_id").isNotNull()).select("person_id", "mother_id")
+    asked = born.join(ids.select("person_id").distinct(), "person_id", "left_semi")
+    others = born.select(F.col("person_id").alias("sibling_id"), "mother_id")
+    return (asked.join(others, "mother_id").where(F.col("person_id") != F.col("sibling_id"))
+            .select("person_id", "sibling_id", "mother_id"))
+
+
+def cousins_of(people: DataFrame, ids: DataFrame) -> DataFrame:
+    """``person_id, cousin_id, grandmother_id``: people with an asked id's maternal grandmother but another mother."""
+    born = people.where(F.col("mother_id").isNotNull()).select("person_id", "mother_id")
+    mothers = born.toDF("mother_id", "grandmother_id")
+    asked = born.join(ids.select("person_id").distinct(), "person_id", "left_semi").join(mothers, "mother_id")
+    others = born.join(mothers, "mother_id").select(
+        F.col("person_id").alias("cousin_id"), F.col("mother_id").alias("_aunt"), "grandmother_id")
+    return (asked.join(others, "grandmother_id").where(F.col("mother_id") != F.col("_aunt"))
+            .select("person_id", "cousin_id", "grandmother_id"))
+
+
 def relation(m1: F.Column, m2: F.Column, g1: F.Column, g2: F.Column) -> F.Column:
     """Cousin class from both mothers and both maternal grandmothers.
 

@@ -41,6 +41,16 @@ def children_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.children_of(_people(spark, data_dir), _asked(spark, data_dir))
 
 
+def siblings_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maternal siblings of every asked person."""
+    return K.siblings_of(_people(spark, data_dir), _asked(spark, data_dir))
+
+
+def cousins_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cousins of every asked person: same maternal grandmother, another mother."""
+    return K.cousins_of(_people(spark, data_dir), _asked(spark, data_dir))
+
+
 def roots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root ancestors: people with no recorded mother."""
     return L.roots(_people(spark, data_dir))

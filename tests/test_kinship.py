@@ -94,6 +94,12 @@ def test_children_of_dangling_mother(spark, people):
     assert rows(K.children_of(people, ids)) == [(2, 4), (2, 5), (99, 40), (99, 41)]
 
 
+def test_siblings_and_cousins_of(spark, people):
+    ids = spark.createDataFrame([(4,), (40,), (1,), (777,), (None,), (4,)], "person_id long")
+    assert rows(K.siblings_of(people, ids)) == [(4, 5, 2), (40, 41, 99)]
+    assert rows(K.cousins_of(people, ids)) == [(4, 6, 1), (4, 7, 1)]
+
+
 def test_roots(people):
     assert rows(L.roots(people)) == [(1, "Ana"), (10, "Hana"), (20, "Hana"), (30, "Pia")]
 
