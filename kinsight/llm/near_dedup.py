@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,9 +187,10 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int, members: int
 def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in one table key but in different groups, with similar signatures.
 
-    ``keyed``: key, slot, doc, component, n, signature, sketch.  Pairs whose
+    ``keyed``: key, slot, doc, component, n, signature, sketch, short.  Pairs whose
     sketches prove that their sets differ too much are left out.  A pair that
-    meets in several tables is returned for the first of them only.
+    meets in several tables is returned for the first of them only, told by the
+    short keys themselves: signature bytes can also agree by chance.
     """
     schema = "a long, b long"
 
@@ -197,6 +199,7 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
             slot, doc, component, n = (group.column(i).to_numpy() for i in (1, 2, 3, 4))
             marks = np.frombuffer(b"".join(group.column(5).to_pylist()), np.uint8).reshape(len(doc), -1)
             sketch = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(doc), -1)
+            short = pc.list_flatten(group.column(7)).to_numpy().reshape(len(doc), 2, KEYS)
             for i in range(0, len(doc), 64):
                 rows = slice(i, i + 64)
                 same = np.zeros((len(doc[rows]), len(doc)), dtype=np.uint8)
@@ -208,8 +211,8 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
                 differ = np.bitwise_count(sketch[i + a] ^ sketch[b]).sum(1, dtype=np.int64)
                 possible = (100 + percent) * differ <= (100 - percent) * (n[i + a] + n[b])
                 a, b = a[possible], b[possible]
-                short = (marks[i + a] == marks[b]).reshape(len(a), 2, KEYS, KEY_HASHES).all(3).argmax(2)
-                first = short[:, 0] * KEYS + short[:, 1] == slot[0]
+                place = (short[i + a] == short[b]).argmax(2)
+                first = place[:, 0] * KEYS + place[:, 1] == slot[0]
                 a, b = a[first], b[first]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(doc[i + a]), pa.array(doc[b])], ["a", "b"])
@@ -253,8 +256,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "doc", F.coalesce("component", "doc").alias("component"))
     keyed = keys.join(label, "doc")
     split = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = (keyed.join(split.select("key"), "key").join(sets.select("doc", "n", "signature"), "doc").join(sketches, "doc")
-                 .select("key", "slot", "doc", "component", "n", "signature", "sketch"))
+    unsettled = (keyed.join(split.select("key"), "key")
+                 .join(sets.select("doc", "n", "signature", "short"), "doc").join(sketches, "doc")
+                 .select("key", "slot", "doc", "component", "n", "signature", "sketch", "short"))
     across = store(_across_groups(unsettled, percent / 100 - 0.2, percent)
                    .join(pairs, ["a", "b"], "left_anti"))
     more = store(_confirmed(across, shingles, percent))

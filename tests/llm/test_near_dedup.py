@@ -5,7 +5,15 @@ import numpy as np
 import pytest
 
 from kinsight.llm.components import connected_components
-from kinsight.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, odd_sketches
+from kinsight.llm.near_dedup import (
+    KEY_HASHES,
+    KEYS,
+    SKETCH_BYTES,
+    _across_groups,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    odd_sketches,
+)
 
 from .samples import SCHEMA, documents, odd_texts
 
@@ -71,6 +79,16 @@ def test_sketches_never_overstate_how_much_sets_differ():
                 assert int(np.bitwise_count(x ^ y).sum()) <= len(np.setxor1d(a, b))
 
 
+def test_a_pair_is_found_once_though_signature_bytes_agree_where_short_keys_differ(spark):
+    same, sketch = bytes(2 * KEYS * KEY_HASHES), bytes(SKETCH_BYTES)
+    short = {1: list(range(2 * KEYS)), 2: [-1, *range(1, KEYS), -1, -1, *range(KEYS + 2, 2 * KEYS)]}
+    met = [left * KEYS + right for left in range(1, KEYS) for right in range(2, KEYS)]
+    rows = [(1000 + slot, slot, doc, doc, 100, same, sketch, short[doc]) for slot in met for doc in short]
+    keyed = spark.createDataFrame(rows, "key long, slot int, doc long, component long, n long, "
+                                        "signature binary, sketch binary, short array<long>")
+    assert [tuple(r) for r in _across_groups(keyed, .6, 80).collect()] == [(2, 1)]
+
+
 def test_dropping_keeps_one_of_each_group(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
