@@ -6,6 +6,10 @@ Burrows-Wheeler transform and extends intervals of equal prefixes backwards,
 breadth first.  Level n finds all neighbours in suffix order whose common prefix
 is n - 1 bytes long; after the last level, suffixes that no boundary
 separates share a string of the wanted length.
+
+An anchor with more rows than a task should hold, such as a line found in much of
+the corpus, is not brought together.  Its windows are dealt out one by one by the
+hash of all their bytes, which equal windows share.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +86,59 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def _snippets(docs: DataFrame, window: int, row_bits: int, held_bytes: int = 24 << 20) -> DataFrame:
+def _frequent_anchors(docs: DataFrame, window: int, rows: int) -> Broadcast:
+    """Anchors with about ``rows`` rows or more, judged by a sample of documents.
+
+    They only choose how rows are dealt to tasks, never what is removed.
+    """
+    share = min(1.0, 100 / rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, offsets, data in text_blocks(batch.column(0), BLOCK):
+                anchor, n = np.unique(anchor_runs(*_bytes(data, offsets), window).anchor, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    sampled = docs.select("text").sample(share, seed=1).mapInArrow(run, "anchor long, n long")
+    counts = sampled.groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= share * rows).select("anchor").collect()
+    return docs.sparkSession.sparkContext.broadcast(np.array([r["anchor"] for r in found], dtype=np.int64))
+
+
+def _single_windows(runs: np.ndarray, data: np.ndarray, window: int) -> pa.RecordBatch:
+    """The windows of ``runs`` as rows of their own, with a hash as anchor, count 0 and a second hash as snippet.
+
+    Neighbouring windows that a smaller doc_id in ``runs`` also has make one settled row.
+    """
+    _, doc, start, count, place, _ = runs
+    run = np.repeat(np.arange(len(doc)), count)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    at, doc = place[run] + step, doc[run]
+    one, two = np.zeros((2, len(run)), dtype=np.uint64)
+    for i in range(window):
+        value = byte_values(data[at + i])
+        one = one * np.uint64(0x9E3779B97F4A7C15) + value
+        two = two * np.uint64(0xD6E8FEB86659FD93) + value
+    one, two = mix(one), mix(two)
+    known = doc > smallest_in_group(one, doc)
+    head = np.flatnonzero(~np.r_[False, known[1:] & known[:-1] & (run[1:] == run[:-1])])
+    length, known = np.diff(np.r_[head, len(run)]), known[head]
+    ends = np.cumsum(np.r_[0, np.where(known, 0, 8)]).astype(np.int32)
+    second = pa.Array.from_buffers(pa.binary(), len(head), [
+        pa.py_buffer(np.packbits(~known, bitorder="little")), pa.py_buffer(ends), pa.py_buffer(two[head][~known].tobytes())])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(one[head].view(np.int64)), pa.array(doc[head]), pa.array((start[run] + step)[head].astype(np.int32)),
+         pa.array(np.where(known, length, 0).astype(np.int32)), second], ["anchor", "doc", "start", "count", "snippet"])
+
+
+def _snippets(docs: DataFrame, window: int, row_bits: int, task_rows: int, held_bytes: int = 24 << 20) -> DataFrame:
     """(anchor, doc, start, count, snippet): neighbouring windows that look repeated, with their bytes.
 
     A run that a smaller doc_id of the same task also has is settled at once and
     carries no snippet.  A task looks back over about ``held_bytes`` of text.
+    Anchors with more than about ``task_rows`` rows come as single windows.
     """
+    frequent = _frequent_anchors(docs, window, task_rows)
     sketch = count_anchors(docs, _bytes, window, row_bits, BLOCK)
 
     def looked_at(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, before: int) -> np.ndarray:
@@ -102,6 +154,13 @@ def _snippets(docs: DataFrame, window: int, row_bits: int, held_bytes: int = 24
     def settle(held: list[np.ndarray], text: bytes) -> Iterator[pa.RecordBatch]:
         found = np.concatenate(held, axis=1)
         known = found[1] > smallest_in_group(found[5], found[1])
+        single = ~known & np.isin(found[0], frequent.value)
+        data, runs = np.frombuffer(text, np.uint8), found[:, single]
+        for i in range(0, runs.shape[1], 50_000):
+            windows = _single_windows(runs[:, i:i + 50_000], data, window)
+            for k in range(0, windows.num_rows, 50_000):
+                yield windows.slice(k, 50_000)
+        found, known = found[:, ~single], known[~single]
         for i in range(0, len(known), 50_000):
             anchor, doc, start, count, place, _ = found[:, i:i + 50_000]
             snippets = [None if k else text[a:b] for k, a, b in zip(
@@ -127,10 +186,21 @@ def _snippets(docs: DataFrame, window: int, row_bits: int, held_bytes: int = 24
     return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc long, start int, count int, snippet binary")
 
 
+def _repeated_singles(rows: pa.Table) -> pa.Table:
+    """(doc, start, count) of those single windows in ``rows`` that a smaller doc also has."""
+    doc, start = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+    one = np.unique(rows.column(0).to_numpy(), return_inverse=True)[1]
+    two = np.unique(np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64), return_inverse=True)[1]
+    gone = doc > smallest_in_group(one * len(doc) + two, doc)
+    return pa.table([doc[gone], start[gone], np.ones(gone.sum(), np.int32)], ["doc", "start", "count"])
+
+
 def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
     """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has; settled rows pass."""
     settled = rows.column(4).is_null()
     done, rows = rows.filter(settled).select(["doc", "start", "count"]), rows.filter(pc.invert(settled))
+    single = pc.equal(rows.column(3), 0)
+    done, rows = pa.concat_tables([done, _repeated_singles(rows.filter(single))]), rows.filter(pc.invert(single))
     if not rows.num_rows:
         return done
     doc, start, count = (rows.column(i).to_numpy() for i in (1, 2, 3))
@@ -162,7 +232,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28,
     A byte goes if a string of ``window`` bytes over it also starts in a
     document with a smaller doc_id.  Null counts as an empty text; rows without
     a doc_id lose nothing; doc_id must be unique, though identical rows may
-    repeat and are judged alike.
+    repeat and are judged alike.  A task compares about ``task_rows`` rows at once.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -183,7 +253,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28,
             yield from _repeated_in(pa.Table.from_batches(held), window).to_batches()
 
     # Settled runs need no company, so they are dealt out by document.
-    found = _snippets(docs, window, row_bits).withColumn("anchor", F.when(
+    found = _snippets(docs, window, row_bits, task_rows).withColumn("anchor", F.when(
         F.col("snippet").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("anchor")))
     marks = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc long, start int, count int")
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from kinsight.llm import suffix_dedup
 from kinsight.llm.passage_dedup import remove_repeated_passages
 from kinsight.llm.suffix_dedup import prefix_classes, remove_repeated_bytes
 
@@ -59,6 +60,18 @@ def test_bytes(spark, task_rows):
             len(raw[i]), sum(gone), spans, kept)
 
 
+def test_a_line_in_many_documents_is_spread_over_keys(spark):
+    r = random.Random(3)
+    own = lambda: "".join(r.choices("abcdefgh", k=60))
+    texts = [own() + "-- one line that many pages have --" + own() for _ in range(300)]
+    texts += [own() + texts[i][40:120] + own() for i in range(0, 300, 30)]
+    rows = suffix_dedup._snippets(documents(spark, texts), 50, 21, 100).where("snippet is not null")
+    assert rows.groupBy("anchor").count().agg({"count": "max"}).first()[0] < 100
+    got = {r["doc_id"]: bytes(r["kept_bytes"]) for r in remove_repeated_bytes(documents(spark, texts), 50, 21, 100).collect()}
+    for i, gone in enumerate(kept_parts([t.encode() for t in texts], 50)):
+        assert got[i].decode() == "".join(c for c, g in zip(texts[i], gone, strict=True) if not g)
+
+
 def test_prefix_classes_match_plain_grouping():
     r = random.Random(1)
     for depth in (1, 5, 8, 20, 50):
