@@ -23,13 +23,22 @@ from kinsight.llm.text_arrays import LOWER, text_blocks
 BITS = 15
 
 
-def subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket of the 3 and of the 4 bytes that begin at each place, ASCII letters in lower case."""
+def subwords(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash bucket of the 3 and of the 4 bytes that begin at each place, ASCII letters in lower case.
+
+    Bytes beyond the end of the text they are read from count as zero; ``ends``
+    are the ends of all texts in ``data``.
+    """
     b = np.zeros(len(data) + 3, dtype=np.uint32)
     b[:len(data)] = LOWER[data]
     n = len(data)
-    three = b[:n] | b[1:n + 1] << 8 | b[2:n + 2] << 16
-    four = three | b[3:] << 24
+    second, third, fourth = after = [b[k:n + k].copy() for k in (1, 2, 3)]
+    for back in (1, 2, 3):
+        at = ends[ends >= back] - back
+        for following in after[back - 1:]:
+            following[at] = 0
+    three = b[:n] | second << 8 | third << 16
+    four = three | fourth << 24
     return ((three * np.uint32(2_654_435_761)) >> np.uint32(32 - BITS),
             (four * np.uint32(2_246_822_519) ^ np.uint32(0x9E3779B9)) >> np.uint32(32 - BITS))
 
@@ -50,7 +59,7 @@ class LanguageModel:
         logits = np.tile(self.bias.astype(np.float64), (len(size), 1))
         full = np.flatnonzero(size)
         if len(full):
-            three, four = subwords(data)
+            three, four = subwords(data, offsets[1:])
             for k in range(len(self.languages)):
                 column = np.ascontiguousarray(self.scores[:, k])
                 total = np.add.reduceat(column[three] + column[four], offsets[full], dtype=np.float64)
@@ -71,7 +80,7 @@ def _histograms(labelled: DataFrame) -> DataFrame:
             found = []
             for _, offsets, data in text_blocks(batch.column(1)):
                 for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                    n = np.bincount(np.concatenate(subwords(data[a:b])), minlength=1)
+                    n = np.bincount(np.concatenate(subwords(data[a:b], np.array([b - a]))), minlength=1)
                     at = np.flatnonzero(n)
                     found.append((at.astype(np.uint16).tobytes(), (n[at] / max(1, n.sum())).astype(np.float32).tobytes()))
             buckets, shares = zip(*found, strict=True) if found else ([], [])

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kinsight.llm import language_id, quality
@@ -24,6 +25,14 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.identify(spark.createDataFrame([], SCHEMA), model).count() == 0
 
 
+def test_a_language_does_not_depend_on_the_texts_beside():
+    r = np.random.default_rng(1)
+    model = language_id.LanguageModel(["aa", "bb"], r.normal(0, 1, (1 << language_id.BITS, 2)), np.zeros(2), 1.0, 0.0)
+    texts = [b"", b"a", b"", b"bc", b"d", b"efg", b"hijk", b"l", b"a", b"bc"]
+    one = lambda parts: model.predict(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))[1]
+    assert np.allclose(one(texts), np.concatenate([one([t]) for t in texts]))
+
+
 def test_no_labels_to_learn_from(spark):
     docs = documents(spark, ["a b", None], langs=(None,))
     assert language_id.train(docs) is None
