@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsight.llm import (
+    clustering,
     exact_dedup,
     hidden_markov,
     language_id,
@@ -20,6 +21,7 @@ from kinsight.llm import (
     packing,
     passage_dedup,
     quality,
+    quality_rules,
     suffix_dedup,
     vector_search,
 )
@@ -105,3 +107,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products for every vector whose id is divisible by 20."""
     return vector_search.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight exact k-means clusters of the 64-component vectors, after ten rounds."""
+    return clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document, whether it fails outright, and whether it is kept.
+
+    Documents under 50 words, or with over half of their words in repeated runs
+    of three, fail; of the others those stay that the rules find likely good.
+    """
+    judged = quality_rules.judge(_table(spark, data_dir, "documents"))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (F.col("probability") >= 0.5)).alias("kept"), "probability")

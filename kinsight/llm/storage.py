@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinsight.session import shared_dir
 
-_made: list[str] = []
+_made: dict[str, DataFrame] = {}
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def store(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _made[path] = spark.read.schema(df.schema).parquet(path)
+    return _made[path]
 
 
 def release(spark: SparkSession) -> int:
@@ -29,9 +29,19 @@ def release(spark: SparkSession) -> int:
 
     Call it once the results built on them are written or no longer needed.
     """
-    jvm, done = spark._jvm, 0
+    done = len(_made)
     while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        done += 1
+        _delete(spark, _made.popitem()[0])
     return done
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``store`` returned, once nothing reads it any more."""
+    path = next(p for p, t in _made.items() if t is table)
+    del _made[path]
+    _delete(table.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
