@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kinsight.llm.text_arrays import mix, span_hashes, text_blocks
 
 PART_BITS = 20
-_PLACE = np.uint64((1 << 28) - 1)
+_PLACE = np.uint64((1 << 32) - 1)  # a text has fewer bytes than that
 
 #: Turns a block's (bytes, offsets) into a 64-bit value per symbol and each text's first symbol.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -133,6 +133,26 @@ def count_anchors(docs: DataFrame, symbols: Symbols, window: int, row_bits: int,
     return docs.sparkSession.sparkContext.broadcast(RepeatSketch(bits, row_bits))
 
 
+class HashBits:
+    """Whether a 64-bit hash may be in a set: one bit for each value of its first ``bits`` bits.
+
+    The size is fixed.  A full table says yes to hashes that are not in the set,
+    never no to one that is.
+    """
+
+    def __init__(self, found: DataFrame, bits: int):
+        cell = F.shiftrightunsigned(found[found.columns[0]], 64 - bits)
+        words = found.select(F.shiftright(cell, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int")).alias("bit")).groupBy(
+            "word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self.bits = bits
+        self.words = np.zeros(1 << bits - 6, dtype=np.uint64)
+        self.words[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        cell = hashes >> np.uint64(64 - self.bits)
+        return (self.words[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def ids_or_last(column: pa.Array) -> np.ndarray:
     """Document ids; a missing one counts as the largest, so that it decides nothing."""
     return column.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)

@@ -1,15 +1,17 @@
 """Removal of byte strings that an earlier document already has, by suffix intervals.
 
-Strings that look repeated are brought together by their anchors, each with
-the bytes around it.  A task sorts the suffixes of its snippets, forms their
+Strings that look repeated are brought together by their anchors.  Where the
+bytes around an anchor are the same everywhere, there is nothing to compare: the
+first document keeps them.  Where they differ, each different stretch goes to a
+task once.  The task sorts the suffixes of its stretches, forms their
 Burrows-Wheeler transform and extends intervals of equal prefixes backwards,
 breadth first.  Level n finds all neighbours in suffix order whose common prefix
 is n - 1 bytes long; after the last level, suffixes that no boundary
 separates share a string of the wanted length.
 
-An anchor with more rows than a task should hold, such as a line found in much of
-the corpus, is not brought together.  Its windows are dealt out one by one by the
-hash of all their bytes, which equal windows share.
+An anchor with more different surroundings than a task should hold, such as a
+short line found in much of the corpus, is split: each string over it goes to the
+task of the string's own hash.
 """
 
 from __future__ import annotations
@@ -18,12 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.llm.repeats import anchor_runs, count_anchors, covered, ids_or_last, smallest_in_group, with_marks
+from kinsight.llm.repeats import AnchorRuns, HashBits, anchor_runs, count_anchors, covered, ids_or_last, smallest_in_group, with_marks
+from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import byte_values, mix, span_hashes, text_blocks
 
 BLOCK = 1 << 20
@@ -86,85 +87,126 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def _frequent_anchors(docs: DataFrame, window: int, rows: int) -> Broadcast:
-    """Anchors with about ``rows`` rows or more, judged by a sample of documents.
+def _contents(values: np.ndarray, runs: AnchorRuns, window: int) -> np.ndarray:
+    """Hash of all the bytes of each run and of its anchor."""
+    return span_hashes(values, runs.start, runs.start + runs.count + window - 1) ^ mix(runs.anchor)
 
-    They only choose how rows are dealt to tasks, never what is removed.
+
+def _runs(docs: DataFrame, window: int, row_bits: int, held_runs: int = 2_000_000) -> DataFrame:
+    """(anchor, content, doc, start, count): neighbouring windows whose anchor looks repeated.
+
+    Runs that a smaller doc_id of the same task also has are settled: those side
+    by side share a row, without content.  A task looks back over about ``held_runs``.
     """
-    share = min(1.0, 100 / rows)
+    sketch = count_anchors(docs, _bytes, window, row_bits, BLOCK)
+
+    def looked_at(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        values, first = _bytes(data, offsets)
+        runs = anchor_runs(values, first, window)
+        runs = AnchorRuns(*[x[sketch.value.repeated(runs.anchor)] for x in vars(runs).values()])
+        return np.stack([runs.anchor.view(np.int64), _contents(values, runs, window).view(np.int64), ids[runs.doc],
+                         runs.start - first[runs.doc], runs.count])
+
+    def settle(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        anchor, content, doc, start, count = np.concatenate(held, axis=1)
+        known = doc > smallest_in_group(content, doc)
+        goes_on = np.r_[False, known[:-1] & known[1:] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + count[:-1])]
+        head = np.flatnonzero(~goes_on)
+        count = np.add.reduceat(count, head) if len(head) else count
+        anchor, content, doc, start, known = (x[head] for x in (anchor, content, doc, start, known))
+        anchor = np.where(known, mix((doc ^ start << 32).view(np.uint64)).view(np.int64), anchor)  # they need no company
+        columns = [pa.array(anchor), pa.array(content, mask=known), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc", "start", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for _, offsets, data in text_blocks(batch.column(0), BLOCK):
-                anchor, n = np.unique(anchor_runs(*_bytes(data, offsets), window).anchor, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
+            ids = ids_or_last(batch.column(0))
+            for row, offsets, data in text_blocks(batch.column(1), BLOCK):
+                held.append(looked_at(ids[row:], data, offsets))
+                size += held[-1].shape[1]
+                if size >= held_runs:
+                    yield from settle(held)
+                    held, size = [], 0
+        if size:
+            yield from settle(held)
 
-    sampled = docs.select("text").sample(share, seed=1).mapInArrow(run, "anchor long, n long")
-    counts = sampled.groupBy("anchor").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= share * rows).select("anchor").collect()
-    return docs.sparkSession.sparkContext.broadcast(np.array([r["anchor"] for r in found], dtype=np.int64))
+    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, content long, doc long, start int, count int")
 
 
-def _single_windows(runs: np.ndarray, data: np.ndarray, window: int) -> pa.RecordBatch:
-    """The windows of ``runs`` as rows of their own, with a hash as anchor, count 0 and a second hash as snippet.
+def _compared(runs: DataFrame) -> DataFrame:
+    """Runs (doc, start, count) that a smaller doc has with all their bytes, and (anchor, contents) where contents differ.
 
-    Neighbouring windows that a smaller doc_id in ``runs`` also has make one settled row.
+    Rows come sorted and are looked at once, so an anchor may have any number.
     """
-    _, doc, start, count, place, _ = runs
-    run = np.repeat(np.arange(len(doc)), count)
-    step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-    at, doc = place[run] + step, doc[run]
-    one, two = np.zeros((2, len(run)), dtype=np.uint64)
-    for i in range(window):
-        value = byte_values(data[at + i])
-        one = one * np.uint64(0x9E3779B97F4A7C15) + value
-        two = two * np.uint64(0xD6E8FEB86659FD93) + value
-    one, two = mix(one), mix(two)
-    known = doc > smallest_in_group(one, doc)
-    head = np.flatnonzero(~np.r_[False, known[1:] & known[:-1] & (run[1:] == run[:-1])])
-    length, known = np.diff(np.r_[head, len(run)]), known[head]
-    ends = np.cumsum(np.r_[0, np.where(known, 0, 8)]).astype(np.int32)
-    second = pa.Array.from_buffers(pa.binary(), len(head), [
-        pa.py_buffer(np.packbits(~known, bitorder="little")), pa.py_buffer(ends), pa.py_buffer(two[head][~known].tobytes())])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(one[head].view(np.int64)), pa.array(doc[head]), pa.array((start[run] + step)[head].astype(np.int32)),
-         pa.array(np.where(known, length, 0).astype(np.int32)), second], ["anchor", "doc", "start", "count", "snippet"])
-
-
-def _snippets(docs: DataFrame, window: int, row_bits: int, task_rows: int, held_bytes: int = 24 << 20) -> DataFrame:
-    """(anchor, doc, start, count, snippet): neighbouring windows that look repeated, with their bytes.
-
-    A run that a smaller doc_id of the same task also has is settled at once and
-    carries no snippet.  A task looks back over about ``held_bytes`` of text.
-    Anchors with more than about ``task_rows`` rows come as single windows.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", "start", "count", "anchor", "contents"]
+
+        def differing(anchor: np.ndarray, contents: np.ndarray) -> pa.RecordBatch:
+            some = contents > 1
+            nothing = pa.nulls(int(some.sum()), pa.int32())
+            return pa.RecordBatch.from_arrays([nothing.cast(pa.int64()), nothing, nothing, pa.array(anchor[some]), pa.array(contents[some])], names)
+
+        last = None  # anchor, content, smallest doc with it, and contents so far
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            settled = batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            anchor, content, doc = (batch.column(i).fill_null(0).to_numpy() for i in (0, 1, 2))
+            same_anchor = np.r_[last is not None and last[0] == anchor[0], anchor[1:] == anchor[:-1]]
+            same = same_anchor & np.r_[last is not None and last[1] == content[0], content[1:] == content[:-1]]
+            group = np.cumsum(~same)
+            least = np.r_[last[2] if last else 0, doc[~same]][group]
+            begin = np.flatnonzero(~same_anchor)
+            before = np.r_[-last[3] if last else 0, group[begin] - 1][np.cumsum(~same_anchor)]
+            contents = group - before
+            gone = settled | (doc > least)
+            some = pa.array(gone)
+            nothing = pa.nulls(int(gone.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*[batch.column(i).filter(some) for i in (2, 3, 4)], nothing, nothing], names)
+            if last and not same_anchor[0]:
+                yield differing(np.array([last[0]]), np.array([last[3]]))
+            ended = begin[begin > 0] - 1
+            yield differing(anchor[ended], contents[ended])
+            last = anchor[-1], content[-1], least[-1], contents[-1]
+        if last:
+            yield differing(np.array([last[0]]), np.array([last[3]]))
+
+    return runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc").mapInArrow(
+        run, "doc long, start int, count int, anchor long, contents long")
+
+
+def _snippets(docs: DataFrame, window: int, differing: HashBits, many: HashBits, held_bytes: int = 24 << 20) -> DataFrame:
+    """(anchor, doc, start, count, snippet): the bytes of runs whose anchor has ``differing`` surroundings.
+
+    Of equal runs a task sends that of the smallest doc_id.  Anchors in ``many``
+    come as single windows, with the window's hash for an anchor.
     """
-    frequent = _frequent_anchors(docs, window, task_rows)
-    sketch = count_anchors(docs, _bytes, window, row_bits, BLOCK)
+    shared = docs.sparkSession.sparkContext.broadcast((differing, many))
 
     def looked_at(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, before: int) -> np.ndarray:
-        """Rows of anchor, document, start, windows, place in the held text, hash of the snippet."""
+        """Rows of anchor, document, start, windows, place in the held text, hash of the bytes."""
         values, first = _bytes(data, offsets)
         runs = anchor_runs(values, first, window)
-        hit = np.flatnonzero(sketch.value.repeated(runs.anchor))
-        start, count, anchor = runs.start[hit], runs.count[hit], runs.anchor[hit]
-        content = span_hashes(values, start, start + count + window - 1) ^ mix(anchor)
-        return np.stack([anchor.view(np.int64), ids[runs.doc[hit]], start - first[runs.doc[hit]], count, before + start,
-                         content.view(np.int64)])
+        hit = shared.value[0](runs.anchor)
+        runs = AnchorRuns(*[x[hit] for x in vars(runs).values()])
+        single = shared.value[1](runs.anchor)
+        whole = AnchorRuns(*[x[~single] for x in vars(runs).values()])
+        count = runs.count[single]
+        at = np.repeat(runs.start[single], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        hashes, doc = span_hashes(values, at, at + window), np.repeat(runs.doc[single], count)
+        return np.concatenate([
+            np.stack([whole.anchor.view(np.int64), ids[whole.doc], whole.start - first[whole.doc], whole.count, before + whole.start,
+                      _contents(values, whole, window).view(np.int64)]),
+            np.stack([hashes.view(np.int64), ids[doc], at - first[doc], np.ones_like(at), before + at, hashes.view(np.int64)])], axis=1)
 
     def settle(held: list[np.ndarray], text: bytes) -> Iterator[pa.RecordBatch]:
         found = np.concatenate(held, axis=1)
-        known = found[1] > smallest_in_group(found[5], found[1])
-        single = ~known & np.isin(found[0], frequent.value)
-        data, runs = np.frombuffer(text, np.uint8), found[:, single]
-        for i in range(0, runs.shape[1], 50_000):
-            windows = _single_windows(runs[:, i:i + 50_000], data, window)
-            for k in range(0, windows.num_rows, 50_000):
-                yield windows.slice(k, 50_000)
-        found, known = found[:, ~single], known[~single]
-        for i in range(0, len(known), 50_000):
+        found = found[:, np.lexsort((found[1], found[5]))]
+        found = found[:, np.r_[True, found[5, 1:] != found[5, :-1]][:found.shape[1]]]
+        for i in range(0, found.shape[1], 50_000):
             anchor, doc, start, count, place, _ = found[:, i:i + 50_000]
-            snippets = [None if k else text[a:b] for k, a, b in zip(
-                known[i:i + 50_000].tolist(), place.tolist(), (place + count + window - 1).tolist(), strict=True)]
+            snippets = [text[a:b] for a, b in zip(place.tolist(), (place + count + window - 1).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
                  pa.array(snippets, pa.binary())], ["anchor", "doc", "start", "count", "snippet"])
@@ -186,23 +228,16 @@ def _snippets(docs: DataFrame, window: int, row_bits: int, task_rows: int, held_
     return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc long, start int, count int, snippet binary")
 
 
-def _repeated_singles(rows: pa.Table) -> pa.Table:
-    """(doc, start, count) of those single windows in ``rows`` that a smaller doc also has."""
-    doc, start = rows.column(1).to_numpy(), rows.column(2).to_numpy()
-    one = np.unique(rows.column(0).to_numpy(), return_inverse=True)[1]
-    two = np.unique(np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64), return_inverse=True)[1]
-    gone = doc > smallest_in_group(one * len(doc) + two, doc)
-    return pa.table([doc[gone], start[gone], np.ones(gone.sum(), np.int32)], ["doc", "start", "count"])
+def _settled_and_open(docs: DataFrame, window: int, row_bits: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Runs that are repeated as a whole, and the rows of ``_snippets`` that tell about the others."""
+    compared = store(_compared(_runs(docs, window, row_bits)))
+    differing = compared.where("contents is not null")
+    bits = HashBits(differing.select("anchor"), row_bits - 1), HashBits(differing.where(F.col("contents") > task_rows).select("anchor"), row_bits - 1)
+    return compared.where("contents is null").select("doc", "start", "count"), _snippets(docs, window, *bits)
 
 
 def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
-    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has; settled rows pass."""
-    settled = rows.column(4).is_null()
-    done, rows = rows.filter(settled).select(["doc", "start", "count"]), rows.filter(pc.invert(settled))
-    single = pc.equal(rows.column(3), 0)
-    done, rows = pa.concat_tables([done, _repeated_singles(rows.filter(single))]), rows.filter(pc.invert(single))
-    if not rows.num_rows:
-        return done
+    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has."""
     doc, start, count = (rows.column(i).to_numpy() for i in (1, 2, 3))
     coded = rows.column(4).combine_chunks().dictionary_encode()
     which, distinct = coded.indices.to_numpy(), coded.dictionary
@@ -222,8 +257,7 @@ def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
     gone = least[base[row] + step] < doc[row]
     new = gone & ~np.r_[False, gone[:-1] & (row[1:] == row[:-1])]
     lengths = np.bincount(np.cumsum(new)[gone] - 1, minlength=int(new.sum()))
-    found = [doc[row[new]], (start[row] + step)[new].astype(np.int32), lengths.astype(np.int32)]
-    return pa.concat_tables([done, pa.table(found, ["doc", "start", "count"])])
+    return pa.table([doc[row[new]], (start[row] + step)[new].astype(np.int32), lengths.astype(np.int32)], ["doc", "start", "count"])
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28, task_rows: int = 20_000) -> DataFrame:
@@ -252,10 +286,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28,
         if rows:
             yield from _repeated_in(pa.Table.from_batches(held), window).to_batches()
 
-    # Settled runs need no company, so they are dealt out by document.
-    found = _snippets(docs, window, row_bits, task_rows).withColumn("anchor", F.when(
-        F.col("snippet").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("anchor")))
-    marks = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc long, start int, count int")
+    settled, found = _settled_and_open(docs, window, row_bits, task_rows)
+    marks = settled.unionByName(found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc long, start int, count int"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

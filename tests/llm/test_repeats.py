@@ -65,7 +65,7 @@ def test_a_line_in_many_documents_is_spread_over_keys(spark):
     own = lambda: "".join(r.choices("abcdefgh", k=60))
     texts = [own() + "-- one line that many pages have --" + own() for _ in range(300)]
     texts += [own() + texts[i][40:120] + own() for i in range(0, 300, 30)]
-    rows = suffix_dedup._snippets(documents(spark, texts), 50, 21, 100).where("snippet is not null")
+    rows = suffix_dedup._settled_and_open(documents(spark, texts), 50, 21, 100)[1]
     assert rows.groupBy("anchor").count().agg({"count": "max"}).first()[0] < 100
     got = {r["doc_id"]: bytes(r["kept_bytes"]) for r in remove_repeated_bytes(documents(spark, texts), 50, 21, 100).collect()}
     for i, gone in enumerate(kept_parts([t.encode() for t in texts], 50)):
