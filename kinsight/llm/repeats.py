@@ -111,21 +111,27 @@ def count_anchors(docs: DataFrame, symbols: Symbols, window: int, row_bits: int,
             yield packed(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())], ["part", "repeated"])
+
+        last = None
         for batch in batches:
-            for part, steps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                cells = np.cumsum(np.frombuffer(zlib.decompress(steps), "<i4"))
-                once, twice = seen.setdefault(part, np.zeros((2, 1 << PART_BITS), dtype=bool))
+            for part, steps in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if part != last:
+                    if last is not None:
+                        yield packed()
+                    last, (once, twice) = part, np.zeros((2, 1 << PART_BITS), dtype=bool)
+                cells = np.cumsum(np.frombuffer(zlib.decompress(steps.as_buffer()), "<i4"))
                 again = np.r_[False, cells[1:] == cells[:-1]]
                 twice[cells[again]] = True
                 cells = cells[~again]
                 twice[cells] |= once[cells]
                 once[cells] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array([np.packbits(v[1]).tobytes() for v in seen.values()], pa.binary())],
-                                         ["part", "repeated"])
+        if last is not None:
+            yield packed()
 
-    parts = docs.select("text").mapInArrow(sketch, "part int, cells binary").repartition("part").mapInArrow(
-        merge, "part int, repeated binary")
+    parts = docs.select("text").mapInArrow(sketch, "part int, cells binary").repartition("part").sortWithinPartitions(
+        "part").mapInArrow(merge, "part int, repeated binary")
     bits = np.zeros(2 << row_bits >> 3, dtype=np.uint8)
     each = 1 << PART_BITS >> 3
     for row in parts.toLocalIterator():

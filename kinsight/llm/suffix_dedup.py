@@ -42,7 +42,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     for i in range(known):
         key = key << np.uint64(9) | padded[i:i + n]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if known == depth:
             return order
         ranked = key[order]
@@ -72,7 +72,7 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
         if not len(rows):
             break
         longer = back[rows]
-        key = np.argsort(longer, kind="stable")
+        key = np.argsort(longer)
         longer, source, symbol = longer[key], interval[key], before[rows[key]]
         new = np.r_[True, (source[1:] != source[:-1]) | (symbol[1:] != symbol[:-1])]
         group = np.cumsum(new) - 1
@@ -92,7 +92,7 @@ def _contents(values: np.ndarray, runs: AnchorRuns, window: int) -> np.ndarray:
     return span_hashes(values, runs.start, runs.start + runs.count + window - 1) ^ mix(runs.anchor)
 
 
-def _runs(docs: DataFrame, window: int, row_bits: int, held_runs: int = 2_000_000) -> DataFrame:
+def _runs(docs: DataFrame, window: int, row_bits: int, held_runs: int = 1_000_000) -> DataFrame:
     """(anchor, content, doc, start, count): neighbouring windows whose anchor looks repeated.
 
     Runs that a smaller doc_id of the same task also has are settled: those side
@@ -260,19 +260,21 @@ def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
     return pa.table([doc[row[new]], (start[row] + step)[new].astype(np.int32), lengths.astype(np.int32)], ["doc", "start", "count"])
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28, task_rows: int = 20_000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28, task_rows: int = 20_000,
+                          compare_rows: int = 3000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_bytes) for each row of ``docs``.
 
     A byte goes if a string of ``window`` bytes over it also starts in a
     document with a smaller doc_id.  Null counts as an empty text; rows without
     a doc_id lose nothing; doc_id must be unique, though identical rows may
-    repeat and are judged alike.  A task compares about ``task_rows`` rows at once.
+    repeat and are judged alike.  A task compares about ``compare_rows`` stretches
+    at once, more only for an anchor that has more, up to ``task_rows`` different ones.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
-        for batch in batches:
+        for batch in (b.slice(i, compare_rows) for b in batches for i in range(0, b.num_rows, compare_rows)):
             anchor = batch.column(0).to_numpy()
-            if rows >= task_rows:  # cut where the anchor changes
+            if rows >= compare_rows:  # cut where the anchor changes
                 last = held[-1].column(0)[-1].as_py()
                 cut = int(np.argmax(anchor != last)) if (anchor != last).any() else len(anchor)
                 held.append(batch.slice(0, cut))
