@@ -5,8 +5,9 @@ model; every other word is emitted as the class of its last two letters and then
 drawn within the class by its own smoothed count.  So the model in memory has a
 fixed size, while each known word keeps its own probability.
 
-A few rounds on a bounded sample give the hidden states a start; then Baum-Welch
-counts over all training documents, summed across partitions, re-estimate them.
+The first Baum-Welch rounds each read another share of the training documents, so
+that together they cover all of them; the last rounds each read all.  Counts are
+summed across partitions.
 The scaled forward recursion gives the exact likelihood of each text.
 """
 
@@ -17,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.llm.sampling import bounded_sample
 from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import LOWER, text_blocks, word_hashes, word_spans
 
@@ -94,8 +95,22 @@ class Vocabulary:
 
 
 def vocabulary(counted: DataFrame, frequent: int) -> Vocabulary:
+    """About ``frequent`` words, those with the highest counts; a hash of the word decides between equal ones.
+
+    How many words there are at each level of counts tells the driver where to cut.
+    """
     words = counted.where(F.col("word") != END)
-    top = sorted((r["word"], r["count"], r["ending"]) for r in words.orderBy(F.desc("count"), "word").limit(frequent).collect())
+    level = F.floor(F.log(F.col("count").cast("double")) * 64)  # steps of 1.6 %, so there are few levels
+    sizes = sorted(((r["level"], r["n"]) for r in words.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()), reverse=True)
+    taken, cut, share = 0, 0, 1.0
+    for cut, n in sizes:
+        if taken + n > frequent:
+            share = (frequent - taken) / n
+            break
+        taken += n
+    chance = F.pmod(F.xxhash64("word"), F.lit(2**40)) / F.lit(float(2**40))
+    chosen = words.where((level > cut) | ((level == cut) & (chance < share)))
+    top = sorted(tuple(r) for r in chosen.select("word", "count", "ending").collect())
     sizes = np.ones(1 << CLASS_BITS, dtype=np.int64)
     for r in words.groupBy("ending").agg(F.sum("count").alias("c"), F.count(F.lit(1)).alias("v")).collect():
         sizes[r["ending"]] += r["c"] + r["v"]
@@ -170,57 +185,53 @@ def estimated(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, prior: np
                         ((1 - blend) * share(emits + prior[:, None], 0) + blend * prior[:, None]).astype(np.float32))
 
 
-def train(docs: DataFrame, words: Vocabulary, states: int = 8, start_rows: int = 1500, start_rounds: int = 12,
-          rounds: int = 2, seed: int = 11) -> HiddenMarkov:
-    """Baum-Welch: ``start_rounds`` on about ``start_rows`` documents, then ``rounds`` over all of ``docs``."""
+def _counted(docs: DataFrame, words: Broadcast, model: HiddenMarkov) -> np.ndarray | None:
+    """Baum-Welch counts of ``model`` over ``docs`` in one row of numbers; None without documents."""
+    current = docs.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in batches:
+            for _, offsets, data in text_blocks(batch.column(0), _BLOCK):
+                word, ending, begin = tokens(data, offsets)
+                found = current.value.expected(words.value.symbols(word, ending), begin)
+                sums = found if sums is None else tuple(a + b for a, b in zip(sums, found, strict=True))
+        if sums is not None:
+            flat = np.concatenate([x.ravel() for x in sums]).astype(np.float32)
+            parts = [flat[i:i + _SLICE].tobytes() for i in range(0, len(flat), _SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values, np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+                                         ["part", "sums"])
+
+    schema = "part int, sums binary"
+    added = docs.select("text").mapInArrow(expect, schema).repartition("part").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r["sums"], np.float64) for r in sorted(added)]) if added else None
+
+
+def train(docs: DataFrame, words: Vocabulary, states: int = 8, shares: int = 16, rounds: int = 2, seed: int = 11) -> HiddenMarkov:
+    """Baum-Welch from a random start: a round over each of ``shares`` parts of ``docs``, then ``rounds`` over all.
+
+    The parts are dealt by a hash of doc_id.  Counts of earlier parts fade by half
+    with each round.
+    """
     prior = words.prior
     rng = np.random.default_rng(seed)
     model = estimated(np.ones(states), np.eye(states) * 50 + 1, prior[:, None] * rng.uniform(0.2, 1.8, (len(prior), states)) * 1e6, prior)
     shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, offsets, data in text_blocks(batch.column(0)):
-                word, ending, begin = tokens(data, offsets)
-                s = shared.value.symbols(word, ending)
-                yield pa.RecordBatch.from_arrays([pa.array([s[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)], pa.binary())], ["s"])
-
-    sample = [np.frombuffer(r["s"], np.int32) for r in bounded_sample(docs.select("doc_id", "text"), start_rows).select("text")
-              .mapInArrow(coded, "s binary").collect()]
-    if not sample:
-        return model
-    sample.sort(key=lambda s: s.tobytes())
-    symbols, begin = np.concatenate(sample), np.r_[0, np.cumsum([len(s) for s in sample])]
-    for _ in range(start_rounds):
-        model = estimated(*model.expected(symbols, begin), prior)
-
-    for _ in range(rounds):
-        current = docs.sparkSession.sparkContext.broadcast(model)
-
-        def expect(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
-            sums = None
-            for batch in batches:
-                for _, offsets, data in text_blocks(batch.column(0), _BLOCK):
-                    word, ending, begin = tokens(data, offsets)
-                    found = current.value.expected(shared.value.symbols(word, ending), begin)
-                    sums = found if sums is None else tuple(a + b for a, b in zip(sums, found, strict=True))
-            if sums is not None:
-                flat = np.concatenate([x.ravel() for x in sums]).astype(np.float32)
-                parts = [flat[i:i + _SLICE].tobytes() for i in range(0, len(flat), _SLICE)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for part, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    sums[part] = sums.get(part, 0) + np.frombuffer(values, np.float32).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
-                                             ["part", "sums"])
-
-        schema = "part int, sums binary"
-        added = docs.select("text").mapInArrow(expect, schema).repartition("part").mapInArrow(add, schema).collect()
-        flat = np.concatenate([np.frombuffer(r["sums"], np.float64) for r in sorted(added)])
-        first, moves, emits = np.split(flat, [states, states + states * states])
+    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shares))
+    sums = 0
+    for i in range(shares + rounds):
+        found = _counted(docs.where(share == i) if i < shares else docs, shared, model)
+        if found is None:
+            continue
+        sums = found + sums / 2 if i < shares else found
+        first, moves, emits = np.split(sums, [states, states + states * states])
         model = estimated(first, moves.reshape(states, states), emits.reshape(-1, states), prior)
     return model
 

@@ -50,7 +50,7 @@ def test_counts_and_base_score(spark, frequent):
     docs = documents(spark, texts)
     seen = Counter(w for i, t in enumerate(texts) if i % 3 for w in words_of(t))
     total = sum(seen.values())
-    rows = score_texts(docs, docs.where("doc_id % 3 > 0"), frequent, rounds=1, start_rounds=2).collect()
+    rows = score_texts(docs, docs.where("doc_id % 3 > 0"), frequent, rounds=1, shares=2).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
     for r in rows:
         w = words_of(texts[r["doc_id"]])
