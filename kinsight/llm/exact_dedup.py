@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinsight.llm.keeping import keep_one
 from kinsight.llm.storage import store
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -22,10 +23,12 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with the distinct values of ``keys`` replaced by an integer ``name``.
 
-    The names are stored before use, so a retried task cannot number anew.
+    They are sorted by a hash first, so that the ranges are set by samples of
+    short hashes, not of text.  The names are stored before use, so a retried
+    task cannot number anew.
     """
-    names = store(rows.select(*keys).distinct().repartitionByRange(*keys).sortWithinPartitions(*keys)
-                  .withColumn("name", F.monotonically_increasing_id()))
+    names = store(rows.select(*keys).distinct().withColumn("_hash", F.xxhash64(*keys)).repartitionByRange("_hash")
+                  .sortWithinPartitions("_hash", *keys).drop("_hash").withColumn("name", F.monotonically_increasing_id()))
     return rows.join(names, keys).drop(*keys)
 
 
@@ -78,7 +81,6 @@ def exact_duplicate_groups(docs: DataFrame, block_bytes: int = 16_384) -> DataFr
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 16_384) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    dropped = store(exact_duplicate_groups(docs, block_bytes).where(~F.col("kept"))
-                    .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    """``docs`` with one row left of each group with equal text: the longest original, then the smallest doc_id."""
+    shared = lambda rows: exact_duplicate_groups(rows, block_bytes).where("group_size > 1").select("doc_id", "keep_id")
+    return keep_one(docs, shared, -F.length(F.coalesce("text", F.lit(""))))

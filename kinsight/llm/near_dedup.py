@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsight.llm.components import connected_components
+from kinsight.llm.keeping import keep_one
 from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import LOWER, mix, span_hashes, text_blocks, word_hashes, word_spans
 
@@ -275,7 +276,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group of near copies."""
-    dropped = store(near_duplicate_groups(docs, shingle_words, percent).where(~F.col("kept"))
-                    .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    """``docs`` with one row left of each group of near copies, that with the smallest doc_id."""
+    return keep_one(docs, lambda rows: near_duplicate_groups(rows, shingle_words, percent).select("doc_id", "component_id"))

@@ -49,6 +49,16 @@ def byte_level_encoder(definition: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoder, definition: str, text: str) -> np.ndarray:
+    """Ids of ``text``; the slower tokenizers library takes texts whose long runs of spaces tiktoken gives up on."""
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048,
                      end_id: int = 0) -> DataFrame:
     """Cut each document's tokens (its ids, then ``end_id``) into pieces of at most ``sequence_length``.
@@ -65,8 +75,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = found.astype("<u4").tobytes() + closing
+                ids = token_ids(encoder, definition.value, text.as_py() or "").astype("<u4").tobytes() + closing
                 total, at = len(ids) // 4, 0
                 end = (total - 1) % sequence_length + 1
                 for piece in range((total + sequence_length - 1) // sequence_length):

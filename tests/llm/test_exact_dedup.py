@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from kinsight.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
+from kinsight.llm.near_dedup import drop_near_duplicates
 
 from .samples import SCHEMA, documents, odd_texts
 
@@ -42,3 +43,11 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     rows = spark.createDataFrame([(None, "a b"), (3, "ab"), (3, "ab"), (None, "c")], "doc_id long, text string")
     got = sorted((r["doc_id"] is None, r["group_size"]) for r in exact_duplicate_groups(rows).collect())
     assert got == [(False, 3), (False, 3), (True, 1), (True, 3)]
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_dropping_tells_rows_apart_that_share_a_doc_id(spark, drop):
+    long = " ".join(map(str, range(40)))
+    rows = [(1, long), (1, long), (2, long), (2, "only here"), (None, "no id"), (None, long), (3, "only here too"), (3, "only here too")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == [(1, long), (2, "only here"), (3, "only here too"), (None, "no id")]

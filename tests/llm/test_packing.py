@@ -74,3 +74,9 @@ def test_common_length_is_seated_whole(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), BPE).count() == 0
+
+
+def test_a_long_run_of_spaces_is_encoded(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    rows = pack_documents(documents(spark, [text, "c"]), BPE).where("doc_id = 0").collect()
+    assert sum(r["length"] for r in rows) == len(Tokenizer.from_file(BPE).encode(text, add_special_tokens=False).ids) + 1
