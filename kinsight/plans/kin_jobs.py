@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinsight.operators import family_trees, register_repair
 from kinsight.operators import kinship as K
 from kinsight.operators import lineage as L
 from kinsight.session import fresh_output_dir
@@ -135,6 +136,29 @@ def validate_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.validate_people(_people(spark, data_dir))
 
 
+def closest_common_ancestor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest person that both people of each question descend from, and how far up."""
+    return family_trees.closest_common_ancestor(_people(spark, data_dir), _questions(spark, data_dir))
+
+
+def asked_family_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest family trees that join everybody asked about."""
+    return family_trees.asked_family_trees(_people(spark, data_dir), _questions(spark, data_dir))
+
+
+def dangling_mother_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose id is one wrong digit away from a mother id without a row."""
+    return register_repair.dangling_mother_candidates(_people(spark, data_dir))
+
+
+def merge_duplicate_people_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which rows of the register are one person; the merged register is written as a Parquet table."""
+    people = _people(spark, data_dir)
+    merged = register_repair.merge_duplicate_people(people).checkpoint(eager=True)
+    register_repair.merged_people(people, merged).write.parquet(out_dir or fresh_output_dir(spark, "merged_people"))
+    return merged
+
+
 def kinship_questions_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the cousin, ancestor and two top-root questions; write each answer set.
 
@@ -162,5 +186,3 @@ def kinship_questions_report_job(spark: SparkSession, data_dir: str, out_dir: st
     schema = T.StructType([T.StructField("question", T.StringType()),
                            T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
-
-

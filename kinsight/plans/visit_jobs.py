@@ -6,10 +6,13 @@ needs ``U = 6`` distinct users to compete for "most visited".
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kinsight.operators import dwell
 from kinsight.operators import visits as V
 from kinsight.plans.outputs import publish
 from kinsight.session import fresh_output_dir
@@ -157,3 +160,15 @@ def incremental_user_page_stats_job(spark: SparkSession, data_dir: str, store_di
                             more_than, min_users, tables=("user_page_stats",))
     merge_in_landing_order(spark, _visits(spark, data_dir), store, days_per_batch)
     return store.table("user_page_stats")
+
+
+def page_dwell_percentiles_job(spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Typical and long reading times of every page over a span of arrival days.
+
+    A summary per page and day is stored in ``out_dir`` and the answer comes from it
+    alone; ``dwell.dwell_percentiles`` answers other spans from the same table.
+    """
+    path = out_dir or fresh_output_dir(spark, "daily_dwell")
+    dwell.daily_dwell(_visits(spark, data_dir)).write.parquet(path)
+    return dwell.dwell_percentiles(spark.read.parquet(path), first_day, last_day)

@@ -23,6 +23,22 @@ def test_visit_log_folder_numbers_every_line_as_written(spark, tmp_path):
     assert lines.where("landed_at is null").isEmpty()
 
 
+@pytest.mark.parametrize("text", ["\ufeff1\t2\t3\n4\t5\t6\n", "\ufeff1\t2\t3\n4\t5\t6", "\ufeff\n", "\n\n", "\n\nx"])
+def test_byte_order_mark_stays(spark, tmp_path, text):
+    _write(tmp_path / "a.txt", text, "\n")
+    lines = read_visit_log_folder(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [r["line"] for r in lines] == text.removesuffix("\n").split("\n")
+
+
+@pytest.mark.parametrize("name", ["_z.txt", ".h.txt", "_old/y.txt", "deep/er/_x"])
+def test_names_that_spark_would_leave_out_are_refused(spark, tmp_path, name):
+    _write(tmp_path / "a.txt", "1\t2\t3\n", "\n")
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    _write(tmp_path / name, "1\t2\t3\n", "\n")
+    with pytest.raises(ValueError, match=name.split("/")[0] if name[0] in "_." else "_x"):
+        read_visit_log_folder(spark, str(tmp_path))
+
+
 def test_lines_are_numbered_across_blocks_of_a_large_file(spark, tmp_path):
     _write(tmp_path / "a.txt", "".join(f"{i}\t1\t1\n" for i in range(1, 5001)), "\n")
     _write(tmp_path / "b.txt", "1\t1\t1\n" * 3, "\n")
