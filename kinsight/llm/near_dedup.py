@@ -185,28 +185,32 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int, members: int
             .mapInArrow(compare, "a long, b long"))
 
 
-def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
+def _across_groups(keyed: DataFrame, agree: float, percent: int, block: int = 2048) -> DataFrame:
     """Pairs (a, b) of documents in one table key but in different groups, with similar signatures.
 
     ``keyed``: key, slot, doc, component, n, signature, sketch, short.  Pairs whose
     sketches prove that their sets differ too much are left out.  A pair that
     meets in several tables is returned for the first of them only, told by the
     short keys themselves: signature bytes can also agree by chance.
+
+    A key's documents are dealt into blocks of about ``block``, and each pair of
+    blocks is searched by itself, so a key that very many share is spread over tasks.
     """
     schema = "a long, b long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, 1):
-            slot, doc, component, n = (group.column(i).to_numpy() for i in (1, 2, 3, 4))
-            marks = np.frombuffer(b"".join(group.column(5).to_pylist()), np.uint8).reshape(len(doc), -1)
-            sketch = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(doc), -1)
-            short = pc.list_flatten(group.column(7)).to_numpy().reshape(len(doc), 2, KEYS)
+        for group in _groups(batches, 3):
+            part, slot, doc, component, n = (group.column(i).to_numpy() for i in (3, 4, 5, 6, 7))
+            alone = group.column(1)[0] == group.column(2)[0]
+            marks = np.frombuffer(b"".join(group.column(8).to_pylist()), np.uint8).reshape(len(doc), -1)
+            sketch = np.frombuffer(b"".join(group.column(9).to_pylist()), np.uint64).reshape(len(doc), -1)
+            short = pc.list_flatten(group.column(10)).to_numpy().reshape(len(doc), 2, KEYS)
             for i in range(0, len(doc), 64):
                 rows = slice(i, i + 64)
                 same = np.zeros((len(doc[rows]), len(doc)), dtype=np.uint8)
                 for k in range(marks.shape[1]):
                     same += marks[rows, k][:, None] == marks[None, :, k]
-                near = (same >= agree * marks.shape[1]) & (component[rows, None] > component[None]) & (
+                near = (same >= agree * marks.shape[1]) & (component[rows, None] > component[None]) & (alone | (part[rows, None] != part[None])) & (
                     100 * np.minimum(n[rows, None], n[None]) >= percent * np.maximum(n[rows, None], n[None]))
                 a, b = np.nonzero(near)
                 differ = np.bitwise_count(sketch[i + a] ^ sketch[b]).sum(1, dtype=np.int64)
@@ -218,7 +222,12 @@ def _across_groups(keyed: DataFrame, agree: float, percent: int) -> DataFrame:
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(doc[i + a]), pa.array(doc[b])], ["a", "b"])
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(search, schema)
+    blocks = keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    part = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    dealt = keyed.join(blocks, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    return (dealt.select("key", *pair, "part", "slot", "doc", "component", "n", "signature", "sketch", "short")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(search, schema))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

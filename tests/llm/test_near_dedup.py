@@ -89,6 +89,16 @@ def test_a_pair_is_found_once_though_signature_bytes_agree_where_short_keys_diff
     assert [tuple(r) for r in _across_groups(keyed, .6, 80).collect()] == [(2, 1)]
 
 
+def test_a_large_table_key_is_searched_block_by_block(spark):
+    r = random.Random(8)
+    pick = lambda: bytes(r.choices([1, 2], [3, 1], k=60))
+    rows = [(1, 0, d, r.randrange(20), 100, pick(), bytes(SKETCH_BYTES), [0] * 2 * KEYS) for d in range(70)]
+    keyed = spark.createDataFrame(rows, "key long, slot int, doc long, component long, n long, "
+                                        "signature binary, sketch binary, short array<long>")
+    whole, blocks = (sorted(map(tuple, _across_groups(keyed, .6, 80, block).collect())) for block in (1000, 9))
+    assert whole == blocks and len(whole) > 100
+
+
 def test_dropping_keeps_one_of_each_group(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
