@@ -19,16 +19,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.llm.storage import store
+from kinsight.llm.storage import discard, store
 from kinsight.llm.text_arrays import LOWER, text_blocks, word_hashes, word_spans
 
 CLASS_BITS = 10
 END = 0x1F3D5B79
 _SLICE = 8192
-_BLOCK = 4 << 20
+_BLOCK = 3 << 20
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,17 +185,45 @@ def estimated(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, prior: np
                         ((1 - blend) * share(emits + prior[:, None], 0) + blend * prior[:, None]).astype(np.float32))
 
 
-def _counted(docs: DataFrame, words: Broadcast, model: HiddenMarkov) -> np.ndarray | None:
-    """Baum-Welch counts of ``model`` over ``docs`` in one row of numbers; None without documents."""
-    current = docs.sparkSession.sparkContext.broadcast(model)
+def _coded(docs: DataFrame, words: Broadcast, share: Column) -> DataFrame:
+    """(share, symbols): each text as 32-bit symbols, so that later rounds need not read words again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_blocks(batch.column(1), 1 << 20):
+                word, ending, begin = tokens(data, offsets)
+                s = words.value.symbols(word, ending)
+                coded = pa.array([s[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(coded)), coded], ["share", "symbols"])
+
+    return docs.select(share.cast("int"), "text").mapInArrow(run, "share int, symbols binary")
+
+
+def _counted(coded: DataFrame, model: HiddenMarkov) -> np.ndarray | None:
+    """Baum-Welch counts of ``model`` over texts of ``_coded`` in one row of numbers; None without texts."""
+    current = coded.sparkSession.sparkContext.broadcast(model)
+
+    def together(batches: Iterator[pa.RecordBatch], long: int = 1000, most: int = 600_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of texts.  Long ones wait for others, because a block takes as many steps as its longest text."""
+        held, held_sizes = [], []
+        for batch in batches:
+            for _, offsets, data in text_blocks(batch.column(0), 4 * most):
+                symbols, sizes = data.view(np.int32), np.diff(offsets) // 4
+                waits = np.repeat(sizes > long, sizes)
+                if not waits.all():
+                    yield symbols[~waits], np.r_[0, np.cumsum(sizes[sizes <= long])]
+                held.append(symbols[waits])
+                held_sizes.append(sizes[sizes > long])
+                if sum(map(len, held)) > most:
+                    yield np.concatenate(held), np.r_[0, np.cumsum(np.concatenate(held_sizes))]
+                    held, held_sizes = [], []
+        if any(map(len, held)):
+            yield np.concatenate(held), np.r_[0, np.cumsum(np.concatenate(held_sizes))]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
-        for batch in batches:
-            for _, offsets, data in text_blocks(batch.column(0), _BLOCK):
-                word, ending, begin = tokens(data, offsets)
-                found = current.value.expected(words.value.symbols(word, ending), begin)
-                sums = found if sums is None else tuple(a + b for a, b in zip(sums, found, strict=True))
+        for symbols, begin in together(batches):
+            found = current.value.expected(symbols, begin)
+            sums = found if sums is None else tuple(a + b for a, b in zip(sums, found, strict=True))
         if sums is not None:
             flat = np.concatenate([x.ravel() for x in sums]).astype(np.float32)
             parts = [flat[i:i + _SLICE].tobytes() for i in range(0, len(flat), _SLICE)]
@@ -210,7 +238,7 @@ def _counted(docs: DataFrame, words: Broadcast, model: HiddenMarkov) -> np.ndarr
                                          ["part", "sums"])
 
     schema = "part int, sums binary"
-    added = docs.select("text").mapInArrow(expect, schema).repartition("part").mapInArrow(add, schema).collect()
+    added = coded.select("symbols").mapInArrow(expect, schema).repartition("part").mapInArrow(add, schema).collect()
     return np.concatenate([np.frombuffer(r["sums"], np.float64) for r in sorted(added)]) if added else None
 
 
@@ -223,16 +251,17 @@ def train(docs: DataFrame, words: Vocabulary, states: int = 8, shares: int = 16,
     prior = words.prior
     rng = np.random.default_rng(seed)
     model = estimated(np.ones(states), np.eye(states) * 50 + 1, prior[:, None] * rng.uniform(0.2, 1.8, (len(prior), states)) * 1e6, prior)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shares))
+    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shares)).alias("share")
+    coded = store(_coded(docs, docs.sparkSession.sparkContext.broadcast(words), share))
     sums = 0
     for i in range(shares + rounds):
-        found = _counted(docs.where(share == i) if i < shares else docs, shared, model)
+        found = _counted(coded.where(F.col("share") == i) if i < shares else coded, model)
         if found is None:
             continue
         sums = found + sums / 2 if i < shares else found
         first, moves, emits = np.split(sums, [states, states + states * states])
         model = estimated(first, moves.reshape(states, states), emits.reshape(-1, states), prior)
+    discard(coded)
     return model
 
 

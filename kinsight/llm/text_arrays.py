@@ -25,9 +25,10 @@ _BYTE_VALUES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.ui
 def text_blocks(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) for runs of at most ``max_rows`` rows and about ``max_bytes``.
 
-    A longer text makes a block of its own.  Nulls count as empty texts.
+    A longer text makes a block of its own.  Nulls count as empty texts.  Columns of
+    bytes are taken in the same way.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column, "").cast(pa.large_string()) if pa.types.is_string(column.type) else column.cast(pa.large_binary())
     if not len(column):
         return
     _, offsets, data = column.buffers()
