@@ -174,8 +174,9 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(doc_id, *MEASURES, probability) for each row of ``docs``: the probability that its text is good.
 
     All texts take part in the estimate.  Only counts of vote patterns reach the
-    driver, at most 3 to the number of rules.  A text without any
-    vote, such as one without words, tells nothing and has the probability of any text.  Repeated rows count and are judged one by one.
+    driver, at most 3 to the number of rules.  A text without any vote, such as one
+    without words, tells nothing and has the probability of any text.  Repeated rows
+    count and are judged one by one.
     """
     voted = store(with_votes(measure(docs), rules))
     found = np.array([tuple(r) for r in voted.groupBy("votes").count().orderBy("votes").collect()], dtype=np.int64).reshape(-1, 2)
