@@ -121,55 +121,86 @@ def vocabulary(counted: DataFrame, frequent: int) -> Vocabulary:
     return Vocabulary(word, count, ends, sizes, total, distinct)
 
 
+class SideBySide:
+    """Texts laid side by side, the longest first, so that all their tokens at one step lie together.
+
+    ``going`` says how many texts reach each step; ``rank`` and ``step`` say to
+    which text, in ``order``, and to which step each place belongs.
+    """
+
+    def __init__(self, begin: np.ndarray) -> None:
+        size = np.diff(begin)
+        self.order = np.argsort(-size, kind="stable")
+        self.starts = begin[self.order]
+        self.going = np.searchsorted(-size[self.order], -np.arange(size.max(initial=0)), side="left")
+
+    def places(self, first: int = 0, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        going = self.going[first:last]
+        step = np.repeat(np.arange(len(going)), going)
+        return np.arange(len(step)) - (np.cumsum(going) - going)[step], step + first
+
+
 @dataclass
 class HiddenMarkov:
     first: np.ndarray      # state
     moves: np.ndarray      # state, next state
     emits: np.ndarray      # symbol, state
 
-    def log10(self, symbols: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """log10 likelihood of each sequence, by the scaled forward recursion."""
-        return self._forward(symbols, begin)[0]
-
-    def _steps(self, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequences from long to short, and how many are still going at each step."""
-        size = np.diff(begin)
-        order = np.argsort(-size, kind="stable")
-        return order, np.searchsorted(-size[order], -np.arange(size.max(initial=0)), side="left")
-
-    def _forward(self, symbols: np.ndarray, begin: np.ndarray, keep: bool = False):
-        order, going = self._steps(begin)
-        total, alphas, scales = np.zeros(len(order)), [], []
-        starts, alpha = begin[order], None
-        for t, n in enumerate(going):
-            alpha = (alpha[:n] @ self.moves if t else np.broadcast_to(self.first, (n, len(self.first)))) * self.emits[symbols[starts[:n] + t]]
-            scale = alpha.sum(1)
-            alpha /= scale[:, None]
-            total[:n] += np.log10(scale)
-            if keep:
-                alphas.append(alpha)
-                scales.append(scale)
-        out = np.empty(len(order))
-        out[order] = total
-        return out, order, going, alphas, scales
+    def _forward(self, seen: np.ndarray, going: np.ndarray, alpha: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled state probabilities and scales at each place, from the emissions ``seen`` there.
+
+        ``alpha`` holds the probabilities at the step before, None at the start.
+        """
+        alphas, scales, ones, lo = np.empty_like(seen), np.empty((len(seen), 1), np.float32), np.ones((len(self.first), 1), np.float32), 0
+        for n in going.tolist():
+            now, scale = alphas[lo:lo + n], scales[lo:lo + n]
+            if alpha is None:
+                now[:] = self.first
+            else:
+                np.matmul(alpha[:n], self.moves, out=now)
+            now *= seen[lo:lo + n]
+            np.matmul(now, ones, out=scale)
+            now /= scale
+            alpha = now
+            lo += n
+        return alphas, scales
+
+    def log10(self, symbols: np.ndarray, begin: np.ndarray, steps: int = 4096) -> np.ndarray:
+        """log10 likelihood of each sequence, by the scaled forward recursion; ``steps`` are held at a time."""
+        texts = SideBySide(begin)
+        total, alpha = np.zeros(len(texts.order)), None
+        for t in range(0, len(texts.going), steps):
+            rank, step = texts.places(t, t + steps)
+            going = texts.going[t:t + steps]
+            alphas, scales = self._forward(self.emits[symbols[texts.starts[rank] + step]], going, alpha)
+            total[:going[0]] += np.bincount(rank, np.log10(scales[:, 0]))
+            alpha = alphas[len(alphas) - going[-1]:]
+        out = np.empty(len(total))
+        out[texts.order] = total
+        return out
 
     def expected(self, symbols: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch counts: first states, moves, and (symbol, state)."""
-        _, order, going, alphas, scales = self._forward(symbols, begin, True)
-        starts, k = begin[order], len(self.first)
-        moves, share = np.zeros((k, k)), np.empty((len(symbols), k), dtype=np.float32)
-        after = np.zeros((0, k), dtype=np.float32)
-        for t in range(len(going) - 1, -1, -1):
-            n = going[t]
-            beta = np.ones((n, k), dtype=np.float32)
-            if len(after):
-                moves += alphas[t][:len(after)].T @ after
-                beta[:len(after)] = after @ self.moves.T
-            at = starts[:n] + t
-            share[at] = alphas[t] * beta
-            after = beta * self.emits[symbols[at]] / scales[t][:, None]
-        emits = np.stack([np.bincount(symbols, share[:, i], minlength=len(self.emits)) for i in range(k)], axis=1)
-        return share[begin[:-1]].sum(0, dtype=np.float64), moves * self.moves, emits
+        texts = SideBySide(begin)
+        rank, step = texts.places()
+        symbols = symbols[texts.starts[rank] + step]
+        after = self.emits[symbols]
+        share, scales = self._forward(after, texts.going, None)
+        after /= scales
+        beta, back, hi, later = np.ones_like(after), np.ascontiguousarray(self.moves.T), len(after), after[:0]
+        for n in texts.going[::-1].tolist():
+            now = beta[hi - n:hi]
+            if len(later):
+                np.matmul(later, back, out=now[:len(later)])
+            later = after[hi - n:hi]
+            later *= now
+            hi -= n
+        n = texts.going[0]
+        before = np.arange(n, len(after)) - texts.going[step[n:] - 1]
+        moves = (share[before].T @ after[n:]).astype(np.float64) * self.moves
+        share *= beta
+        emits = np.stack([np.bincount(symbols, share[:, i], minlength=len(self.emits)) for i in range(len(self.first))], axis=1)
+        return share[:n].sum(0, dtype=np.float64), moves, emits
 
 
 def estimated(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, prior: np.ndarray) -> HiddenMarkov:
