@@ -5,12 +5,14 @@ Layout under the store's root::
     _log/<version>/          one JSON row per commit: version, batch key, paths
     <table>/<version>-<id>/  full snapshot of a table written at that version
     <table>/<version>-<id>/  or one appended part of an append-only table
+    <table>/_version=<version>-<id>/_bucket=<n>/  or the buckets rewritten at that version
 
 A version becomes visible only when its log row is written, after all of its
 data folders; data folders of an interrupted version are never referenced and
 simply stay unread.  Append-only tables are compacted into one folder once
 their parts pile up, so a long-running stream does not read ever more small
-folders.  Every write goes to a new folder, so nothing is ever
+folders.  A bucketed table deals its rows by a hash of one column; a commit
+rewrites only the buckets it names, and the others stay where they are.  Every write goes to a new folder, so nothing is ever
 overwritten in place and a reader always sees one consistent version.
 """
 
@@ -18,8 +20,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -30,9 +36,24 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("batch_key", T.StringType()),
     T.StructField("snapshots", T.StringType()),
     T.StructField("parts", T.StringType()),
+    T.StructField("buckets", T.StringType()),
 ])
 
 
+class Rewrite(NamedTuple):
+    """New rows of the buckets ``changed`` of a table dealt by ``key`` into ``of`` buckets."""
+
+    rows: DataFrame
+    key: str
+    of: int
+    changed: list[int]
+
+
+def bucket(key: str, of: int) -> Column:
+    """The bucket, from 0 to ``of`` - 1, in which rows with this ``key`` lie."""
+    return F.pmod(F.xxhash64(key), F.lit(of)).cast("int")
+
+
 class SnapshotStore:
     """A small set of tables versioned together in one folder."""
 
@@ -75,6 +96,16 @@ class SnapshotStore:
             out.extend(json.loads(row["parts"] or "{}").get(table, []))
         return out
 
+    def bucket_paths(self, table: str) -> tuple[int, dict[int, str]]:
+        """Into how many buckets ``table`` is dealt (0 if it isn't), and the folder that holds each one written."""
+        of, live = 0, {}
+        for row in self._log():
+            entry = json.loads(row["buckets"] or "{}").get(table)
+            if entry:
+                kept = live if entry["of"] == of else {}
+                of, live = entry["of"], kept | dict.fromkeys(entry["changed"], entry["path"])
+        return of, live
+
     def compact(self, table: str, schema: T.StructType, every: int = 16) -> bool:
         """Rewrite ``table``'s parts as one folder once ``every`` parts have piled up.
 
@@ -102,14 +133,36 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def bucketed(self, table: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+        """Current rows of a bucketed ``table``, or those of the buckets ``only``.
+
+        A table last written as one snapshot is read whole.
+        """
+        of, live = self.bucket_paths(table)
+        if not of:
+            return self.snapshot(table, schema)
+        folders: dict[str, list[int]] = {}
+        for n in live if only is None else live.keys() & set(only):
+            folders.setdefault(live[n], []).append(n)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        dealt = T.StructType([*schema, T.StructField("_version", T.StringType()), T.StructField("_bucket", T.IntegerType())])
+        current = reduce(or_, ((F.col("_version") == path.rsplit("=", 1)[1]) & F.col("_bucket").isin(sorted(held))
+                               for path, held in folders.items()))
+        return (self.spark.read.schema(dealt).option("basePath", f"{self.root}/{table}").parquet(*folders)
+                .where(current).select(*schema.names))
+
     # -- writing ------------------------------------------------------------
     def new_path(self, table: str) -> str:
         return f"{self.root}/{table}/{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, batch_key: str, snapshots: dict[str, DataFrame] | None = None,
-               parts: dict[str, DataFrame] | None = None) -> int:
-        """Write the given snapshots and parts, then publish them as one new version."""
-        snap_paths, part_paths = {}, {}
+               parts: dict[str, DataFrame] | None = None, buckets: dict[str, Rewrite] | None = None) -> int:
+        """Write the given snapshots, parts and buckets, then publish them as one new version.
+
+        A table dealt into another number of buckets than before must come whole.
+        """
+        snap_paths, part_paths, bucket_paths = {}, {}, {}
         for table, df in (snapshots or {}).items():
             path = self.new_path(table)
             df.write.parquet(path)
@@ -118,8 +171,14 @@ class SnapshotStore:
             path = self.new_path(table)
             df.write.parquet(path)
             part_paths[table] = [path]
+        for table, new in (buckets or {}).items():
+            path = f"{self.root}/{table}/_version={self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
+            # one file for a small bucket, several for a large one
+            (new.rows.withColumn("_bucket", bucket(new.key, new.of)).hint("rebalance", "_bucket")
+             .write.partitionBy("_bucket").parquet(path))
+            bucket_paths[table] = {"path": path, "of": new.of, "changed": new.changed}
         version = self.version() + 1
-        row = (version, batch_key, json.dumps(snap_paths), json.dumps(part_paths))
+        row = (version, batch_key, json.dumps(snap_paths), json.dumps(part_paths), json.dumps(bucket_paths))
         (self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
          .write.json(f"{self.root}/_log/{version:010d}"))
         # our own commit is now durable; extend the cached log instead of re-listing it
@@ -140,4 +199,4 @@ def keys_not_seen(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFram
     return dedupe_on(batch, key).join(seen.select(*key), key, "left_anti")
 
 
-__all__ = ["SnapshotStore", "keys_not_seen"]
+__all__ = ["Rewrite", "SnapshotStore", "bucket", "keys_not_seen"]

@@ -14,9 +14,9 @@ line delivered again later is never counted twice.  Exact distinct counts
 stay exact under merging because a pair (user, page) that is new to the
 stored table adds exactly one user to its page and one page to its user.
 
-Each merge rewrites the small result tables in full and the pair table as a
-union-and-regroup of the old snapshot with the batch's partial aggregate
-(one shuffle on ``(user_id, page_id)``).
+The tables with a row per user or page are dealt into buckets by a hash of their
+first column.  A merge reads and rewrites only the buckets that hold a user or
+page of the batch.  The two tables with a single answer are written anew.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinsight.operators import visits as V
 from kinsight.sources.tables import PAGE_VISITS
-from kinsight.streaming.store import SnapshotStore, keys_not_seen
+from kinsight.streaming.store import Rewrite, SnapshotStore, bucket, keys_not_seen
 
 KEY = ["log_file", "line_no"]
 PAIR = ["user_id", "page_id"]
@@ -45,15 +45,21 @@ SCHEMAS = {
     "top_user": T.StructType([T.StructField(c, _L) for c in ("user_id", "n_pages")]),
     "most_visited_pages": T.StructType([T.StructField(c, _L) for c in ("page_id", "n_visits", "n_users")]),
 }
+BUCKET_KEYS = {"user_page_stats": "user_id", "page_stats": "page_id", "pages_per_user": "user_id", "top_page_per_user": "user_id"}
 LEDGER = T.StructType([T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
 
 
 class VisitStatsStore(SnapshotStore):
-    """Stored visit statistics, merged batch by batch."""
+    """Stored visit statistics, merged batch by batch.
+
+    More ``buckets`` let a small batch rewrite less, but make more files.  If a
+    store is opened with another number, the next merge deals its tables anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str, more_than: int = 1, min_users: int = 6,
-                 tables: tuple[str, ...] = tuple(SCHEMAS)):
+                 tables: tuple[str, ...] = tuple(SCHEMAS), buckets: int = 64):
         super().__init__(spark, root)
+        self.buckets = buckets
         self.more_than = more_than
         self.min_users = min_users
         unknown = set(tables) - set(SCHEMAS)
@@ -66,7 +72,8 @@ class VisitStatsStore(SnapshotStore):
         self.tables = tuple(tables)
 
     def table(self, name: str) -> DataFrame:
-        return self.snapshot(name, SCHEMAS[name])
+        read = self.bucketed if name in BUCKET_KEYS else self.snapshot
+        return read(name, SCHEMAS[name])
 
     def merge(self, batch_key: str, visits: DataFrame) -> bool:
         """Merge one batch of visit rows; returns False if it holds no line that is new.
@@ -75,54 +82,60 @@ class VisitStatsStore(SnapshotStore):
         label in the commit log and may repeat.
         """
         seen = self.appended("ledger", LEDGER)
+        first, last = visits.agg(F.min("log_file"), F.max("log_file")).first()
+        if first is not None:  # spares reading what the ledger holds of other files
+            seen = seen.where(F.col("log_file").between(first, last))
         cols = ["user_id", "page_id", "dwell", *KEY]
         new = keys_not_seen(visits.select(*cols), seen, KEY).persist(StorageLevel.MEMORY_AND_DISK)
-        if new.isEmpty():
+        touched = dict(zip(("user_id", "page_id"), new.agg(*(F.collect_set(bucket(c, self.buckets)) for c in PAIR)).first(), strict=True))
+        if not touched["user_id"]:
             new.unpersist()
             return False
-        old = self.table("user_page_stats")
+        changed = {name: sorted(touched[key]) if self.bucket_paths(name)[0] == self.buckets else list(range(self.buckets))
+                   for name, key in BUCKET_KEYS.items()}
+
+        def old(name: str) -> DataFrame:
+            """Stored rows of the buckets to rewrite."""
+            dealt_alike = self.bucket_paths(name)[0] == self.buckets
+            return self.bucketed(name, SCHEMAS[name], changed[name] if dealt_alike else None)
+
         delta = (new.groupBy(*PAIR)
                  .agg(F.count(F.lit(1)).alias("n_visits"), F.sum("dwell").alias("total_dwell")))
         if self.tables == ("user_page_stats",):
             flagged = delta.persist(StorageLevel.MEMORY_AND_DISK)
         else:
-            flagged = (delta.join(old.select(*PAIR, F.lit(False).alias("_known")), PAIR, "left")
+            flagged = (delta.join(old("user_page_stats").select(*PAIR, F.lit(False).alias("_known")), PAIR, "left")
                        .withColumn("_fresh", F.col("_known").isNull().cast("long"))
                        .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = (old.unionByName(flagged.select(*SCHEMAS["user_page_stats"].names))
+        stats = (old("user_page_stats").unionByName(flagged.select(*SCHEMAS["user_page_stats"].names))
                  .groupBy(*PAIR)
                  .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell")))
         if len(self.tables) > 1:
             stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-        def pages() -> DataFrame:
-            return (self.table("page_stats").unionByName(
-                flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
-                                               F.sum("_fresh").alias("n_users")))
-                    .groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"),
-                                            F.sum("n_users").alias("n_users")))
-
-        def users() -> DataFrame:
-            return (self.table("pages_per_user").unionByName(
-                flagged.groupBy("user_id").agg(F.sum("_fresh").alias("n_pages")))
-                    .groupBy("user_id").agg(F.sum("n_pages").alias("n_pages")))
-
-        def top_pages() -> DataFrame:
-            touched = flagged.select("user_id").distinct()
-            return (self.table("top_page_per_user").join(touched, "user_id", "left_anti")
-                    .unionByName(V.top_page_per_user(stats.join(touched, "user_id", "left_semi"),
-                                                     self.more_than)))
-
-        derived = {
-            "user_page_stats": lambda: stats,
-            "page_stats": pages,
-            "pages_per_user": users,
-            "top_page_per_user": top_pages,
-            "top_user": lambda: V.top_user_by_distinct_pages(users()),
-            "most_visited_pages": lambda: V.most_visited_pages(pages(), self.min_users),
+
+        def pages(stored: DataFrame) -> DataFrame:
+            fresh = flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("_fresh").alias("n_users"))
+            return stored.unionByName(fresh).groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("n_users").alias("n_users"))
+
+        def users(stored: DataFrame) -> DataFrame:
+            fresh = flagged.groupBy("user_id").agg(F.sum("_fresh").alias("n_pages"))
+            return stored.unionByName(fresh).groupBy("user_id").agg(F.sum("n_pages").alias("n_pages"))
+
+        def top_pages(stored: DataFrame) -> DataFrame:
+            seen_now = flagged.select("user_id").distinct()
+            return (stored.join(seen_now, "user_id", "left_anti")
+                    .unionByName(V.top_page_per_user(stats.join(seen_now, "user_id", "left_semi"), self.more_than)))
+
+        keyed = {"user_page_stats": lambda _: stats, "page_stats": pages, "pages_per_user": users, "top_page_per_user": top_pages}
+        single = {
+            "top_user": lambda: V.top_user_by_distinct_pages(users(self.table("pages_per_user"))),
+            "most_visited_pages": lambda: V.most_visited_pages(pages(self.table("page_stats")), self.min_users),
         }
         try:
-            self.commit(batch_key, snapshots={name: derived[name]() for name in self.tables},
-                        parts={"ledger": new.select(*KEY)})
+            self.commit(batch_key, snapshots={name: single[name]() for name in self.tables if name in single},
+                        parts={"ledger": new.select(*KEY)},
+                        buckets={name: Rewrite(keyed[name](old(name)), BUCKET_KEYS[name], self.buckets, changed[name])
+                                 for name in self.tables if name in keyed})
         finally:
             for df in (new, flagged, stats):
                 df.unpersist()

@@ -167,3 +167,42 @@ def test_second_source_with_its_own_checkpoint_is_added(spark, visits, tmp_path)
         start_visit_ingest_stream(spark, raw, lines, str(tmp_path / f"r{i}")).awaitTermination()
     assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
     assert lines.visits().count() == 2
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, tmp_path):
+    """Many users at first, then one line of one user: only that user's and that page's bucket are written again."""
+    log = [(u, 100 + u % 7, u % 5, "f1", u, _at(1)) for u in range(200)]
+    more = [(3, 103, 9, "f2", 1, _at(2))]
+    store = VisitStatsStore(spark, str(tmp_path / "store"), min_users=1, buckets=8)
+    assert store.merge("first", spark.createDataFrame(log, PAGE_VISITS))
+    before = {t: store.bucket_paths(t)[1] for t in ("user_page_stats", "page_stats", "pages_per_user")}
+    assert store.merge("second", spark.createDataFrame(more, PAGE_VISITS))
+    for table, held in before.items():
+        now = store.bucket_paths(table)[1]
+        assert len(held) == len(now) == 8
+        assert sum(now[n] != path for n, path in held.items()) == 1
+    visits = spark.createDataFrame(log + more, PAGE_VISITS)
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+    assert rows(store.table("page_stats")) == rows(V.page_stats(visits))
+    assert rows(store.table("top_page_per_user")) == rows(V.top_page_per_user(V.user_page_stats(visits)))
+
+
+def test_store_opened_with_other_buckets_deals_its_tables_anew(spark, visits, tmp_path):
+    root = str(tmp_path / "store")
+    early, late = visits.where("landed_at < '2026-03-05'"), visits.where("landed_at >= '2026-03-05'")
+    VisitStatsStore(spark, root, buckets=3).merge("early", early)
+    store = VisitStatsStore(spark, root, buckets=5)
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(early))
+    store.merge("late", late)
+    assert store.bucket_paths("user_page_stats")[0] == 5
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+    assert rows(store.table("pages_per_user")) == rows(V.distinct_pages_per_user(visits))
+
+
+def test_table_stored_as_one_snapshot_is_dealt_into_buckets(spark, visits, tmp_path):
+    root = str(tmp_path / "store")
+    early, late = visits.where("landed_at < '2026-03-05'"), visits.where("landed_at >= '2026-03-05'")
+    store = VisitStatsStore(spark, root, tables=("user_page_stats",))
+    store.commit("early", snapshots={"user_page_stats": V.user_page_stats(early)}, parts={"ledger": early.select("log_file", "line_no").distinct()})
+    merge_in_landing_order(spark, late, store)
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
