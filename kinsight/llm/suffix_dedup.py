@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,10 +178,11 @@ def _compared(runs: DataFrame) -> DataFrame:
 
 
 def _snippets(docs: DataFrame, window: int, differing: HashBits, many: HashBits, held_bytes: int = 24 << 20) -> DataFrame:
-    """(anchor, doc, start, count, snippet): the bytes of runs whose anchor has ``differing`` surroundings.
+    """(anchor, doc, starts, count, snippet): the bytes of runs whose anchor has ``differing`` surroundings.
 
-    Of equal runs a task sends that of the smallest doc_id.  Anchors in ``many``
-    come as single windows, with the window's hash for an anchor.
+    Of equal runs a task sends those of the smallest doc_id, as one row with all their places.  Anchors in ``many``
+    come as single windows, with the window's hash for an anchor.  Of these, the ones that a smaller doc_id
+    of the same task also has are settled: they come without a snippet, those side by side as one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast((differing, many))
 
@@ -201,15 +203,25 @@ def _snippets(docs: DataFrame, window: int, differing: HashBits, many: HashBits,
             np.stack([hashes.view(np.int64), ids[doc], at - first[doc], np.ones_like(at), before + at, hashes.view(np.int64)])], axis=1)
 
     def settle(held: list[np.ndarray], text: bytes) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "doc", "starts", "count", "snippet"]
         found = np.concatenate(held, axis=1)
         found = found[:, np.lexsort((found[1], found[5]))]
-        found = found[:, np.r_[True, found[5, 1:] != found[5, :-1]][:found.shape[1]]]
-        for i in range(0, found.shape[1], 50_000):
-            anchor, doc, start, count, place, _ = found[:, i:i + 50_000]
+        new = np.r_[True, found[5, 1:] != found[5, :-1]][:found.shape[1]]
+        first = found[1, new][np.cumsum(new) - 1] == found[1]
+        doc, start, count = _joined(*found[1:4, ~first & (found[0] == found[5])])  # single windows are their own anchors
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(mix((doc ^ start << 32).view(np.uint64)).view(np.int64)), pa.array(doc),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(doc) + 1), pa.int32()), pa.array(start.astype(np.int32))),
+             pa.array(count.astype(np.int32)), pa.nulls(len(doc), pa.binary())], names)
+        found, head = found[:, first], np.flatnonzero(new[first])
+        ends = np.r_[head[1:], found.shape[1]]
+        for i in range(0, len(head), 50_000):
+            a, b = head[i:i + 50_000], ends[i:i + 50_000]
+            anchor, doc, _, count, place, _ = found[:, a]
+            starts = pa.ListArray.from_arrays(pa.array(np.r_[a, b[-1]] - a[0], pa.int32()), pa.array(found[2, a[0]:b[-1]].astype(np.int32)))
             snippets = [text[a:b] for a, b in zip(place.tolist(), (place + count + window - 1).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
-                 pa.array(snippets, pa.binary())], ["anchor", "doc", "start", "count", "snippet"])
+                [pa.array(anchor), pa.array(doc), starts, pa.array(count.astype(np.int32)), pa.array(snippets, pa.binary())], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts, size = [], [], 0
@@ -225,7 +237,7 @@ def _snippets(docs: DataFrame, window: int, differing: HashBits, many: HashBits,
         if held:
             yield from settle(held, b"".join(texts))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc long, start int, count int, snippet binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc long, starts array<int>, count int, snippet binary")
 
 
 def _settled_and_open(docs: DataFrame, window: int, row_bits: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -237,8 +249,15 @@ def _settled_and_open(docs: DataFrame, window: int, row_bits: int, task_rows: in
 
 
 def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
-    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has."""
-    doc, start, count = (rows.column(i).to_numpy() for i in (1, 2, 3))
+    """Runs (doc, start, count) of windows in ``rows`` that a smaller doc also has; all of a row without snippet."""
+    settled = rows.filter(pc.is_null(rows.column(4)))
+    done = pa.table([settled.column(1), pc.list_flatten(settled.column(2)), settled.column(3)], ["doc", "start", "count"])
+    rows = rows.filter(pc.is_valid(rows.column(4)))
+    if not rows.num_rows:
+        return done
+    doc, count = (rows.column(i).to_numpy() for i in (1, 3))
+    starts = rows.column(2).combine_chunks()
+    places, starts = starts.value_lengths().to_numpy(), starts.flatten().to_numpy()
     coded = rows.column(4).combine_chunks().dictionary_encode()
     which, distinct = coded.indices.to_numpy(), coded.dictionary
     owner = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -249,7 +268,9 @@ def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
     inside = np.ones(len(text), dtype=bool)
     inside[ends - 1] = False
     text[inside] = np.frombuffer(b"".join(distinct.to_pylist()), np.uint8).astype(np.uint16) + 1
-    least = smallest_in_group(prefix_classes(text, window), np.repeat(owner, sizes + 1))
+    whole = np.flatnonzero(np.repeat(ends - window, sizes + 1) > np.arange(len(text)))  # windows that lie in one stretch
+    least = np.empty(len(text), dtype=np.int64)
+    least[whole] = smallest_in_group(prefix_classes(text, window)[whole], np.repeat(owner, sizes + 1)[whole])
 
     base = (ends - sizes - 1)[which]
     step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -257,7 +278,21 @@ def _repeated_in(rows: pa.Table, window: int) -> pa.Table:
     gone = least[base[row] + step] < doc[row]
     new = gone & ~np.r_[False, gone[:-1] & (row[1:] == row[:-1])]
     lengths = np.bincount(np.cumsum(new)[gone] - 1, minlength=int(new.sum()))
-    return pa.table([doc[row[new]], (start[row] + step)[new].astype(np.int32), lengths.astype(np.int32)], ["doc", "start", "count"])
+
+    row, step = row[new], step[new]  # now for each place of the stretch
+    times = places[row]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    start = starts[np.repeat((np.cumsum(places) - places)[row], times) + nth] + np.repeat(step, times)
+    doc, start, count = _joined(np.repeat(doc[row], times), start, np.repeat(lengths, times))
+    return pa.concat_tables([done, pa.table([doc, start.astype(np.int32), count.astype(np.int32)], ["doc", "start", "count"])])
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows in the order of their places, those side by side as one."""
+    order = np.lexsort((start, doc))
+    doc, start, count = doc[order], start[order], count[order]
+    head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + count[:-1])][:len(doc)])
+    return doc[head], start[head], np.add.reduceat(count, head) if len(head) else count
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, row_bits: int = 28, task_rows: int = 20_000,

@@ -72,6 +72,20 @@ def test_a_line_in_many_documents_is_spread_over_keys(spark):
         assert got[i].decode() == "".join(c for c, g in zip(texts[i], gone, strict=True) if not g)
 
 
+@pytest.mark.parametrize("task_rows", [20_000, 5])
+def test_a_passage_found_twice_in_one_document(spark, task_rows):
+    """Parts of it are in an earlier document, between other bytes; both places go, in every later document."""
+    r = random.Random(5)
+    own = lambda: "".join(r.choices("abcdefgh", k=60))
+    passage = "".join(r.choices("stuvwxyz", k=90))
+    texts = [own() + passage[:a] + own() + passage[a - 20:] for a in (55, 70, 85)]
+    texts += [own() + passage + own() + passage + own(), own() + passage[10:80] + own() + passage[10:80], passage * 3]
+    got = {r["doc_id"]: r for r in remove_repeated_bytes(documents(spark, texts).coalesce(1), 50, 21, task_rows).collect()}
+    for i, gone in enumerate(kept_parts([t.encode() for t in texts], 50)):
+        assert got[i]["n_removed"] == sum(gone)
+        assert bytes(got[i]["kept_bytes"]).decode() == "".join(c for c, g in zip(texts[i], gone, strict=True) if not g)
+
+
 def test_prefix_classes_match_plain_grouping():
     r = random.Random(1)
     for depth in (1, 5, 8, 20, 50):
