@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.llm.text_arrays import mix, span_hashes, text_blocks
+from kinsight.llm.text_arrays import equal_span_hashes, mix, text_blocks
 
 PART_BITS = 20
 _PLACE = np.uint64((1 << 32) - 1)  # a text has fewer bytes than that
@@ -41,23 +41,29 @@ class AnchorRuns:
 def anchor_runs(values: np.ndarray, first: np.ndarray, window: int) -> AnchorRuns:
     """The anchors of all windows that lie within one text."""
     core = window // 2
-    doc = np.repeat(np.arange(len(first) - 1), np.maximum(np.diff(first) - window + 1, 0))
-    if not len(doc):
+    has_windows = np.diff(first) >= window
+    if not has_windows.any():
         none = np.zeros(0, np.int64)
         return AnchorRuns(none, none.astype(np.uint64), none, none, none)
-    at = np.arange(len(values) - core + 1)
-    hashes = span_hashes(values, at, at + core)
-    least = (hashes & ~_PLACE) | at.astype(np.uint64)
+    hashes = equal_span_hashes(values, core)
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     span, wanted = 1, window - core + 1
     while span < wanted:
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    inside = np.maximum(np.diff(first) - window + 1, 0)
-    start = np.arange(len(doc)) + np.repeat(first[:-1] - np.r_[0, np.cumsum(inside)[:-1]], inside)
+    new = np.zeros(len(least) + 1, dtype=bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:-1])
+    new[first[:-1][has_windows]] = True
+    new[first[1:][has_windows] - window + 1] = True  # from here on windows reach into the next text
+    new[-1] = True
+    heads = np.flatnonzero(new)
+    start, count = heads[:-1], np.diff(heads)
+    doc = np.searchsorted(first, start, side="right") - 1
+    within = start + window <= first[doc + 1]
+    doc, start, count = doc[within], start[within], count[within]
     place = (least[start] & _PLACE).astype(np.int64)
-    new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])])
-    return AnchorRuns(doc[new], hashes[place[new]], place[new], start[new], np.diff(np.r_[new, len(doc)]))
+    return AnchorRuns(doc, hashes[place], place, start, count)
 
 
 def _cells(anchors: np.ndarray, row_bits: int) -> np.ndarray:
@@ -166,8 +172,9 @@ def ids_or_last(column: pa.Array) -> np.ndarray:
 
 def smallest_in_group(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each item the smallest ``doc`` among items of the same ``group``."""
-    order = np.argsort(group, kind="stable")
-    first = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1]]) if len(group) else order
+    order = np.argsort(group)
+    ordered = group[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(group) else order
     out = np.empty_like(doc)
     if len(group):
         out[order] = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(np.r_[first, len(group)]))

@@ -28,7 +28,7 @@ from kinsight.llm.repeats import AnchorRuns, HashBits, anchor_runs, count_anchor
 from kinsight.llm.storage import store
 from kinsight.llm.text_arrays import byte_values, mix, span_hashes, text_blocks
 
-BLOCK = 1 << 20
+BLOCK = 1 << 16  # bytes hashed at once: the arrays of a block fit a core's cache
 
 
 def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,42 +38,64 @@ def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` (symbols below 512) in the order of their first ``depth`` symbols."""
     n, known = len(text), min(7, depth)
-    padded = np.r_[text, np.zeros(depth, text.dtype)].astype(np.uint64)
-    key = np.zeros(n, dtype=np.uint64)
-    for i in range(known):
-        key = key << np.uint64(9) | padded[i:i + n]
+    key = _first_symbols(text, known)
+    bits = n.bit_length()
     while True:
         order = np.argsort(key)
         if known == depth:
             return order
         ranked = key[order]
         rank = np.zeros(n + depth, dtype=np.uint64)
-        rank[order] = np.cumsum(np.r_[1, ranked[1:] != ranked[:-1]]).astype(np.uint64)
-        step = min(known, depth - known)
-        key = rank[:n] << np.uint64(32) | rank[step:step + n]
-        known += step
+        rank[order] = np.cumsum(np.r_[True, ranked[1:] != ranked[:-1]]).astype(np.uint64)
+        key = rank[:n].copy()
+        for i in range(1, 64 // bits):  # as many ranks side by side as a key holds
+            step = min(i * known, depth - known)
+            key = key << np.uint64(bits) | rank[step:step + n]
+        known = min(64 // bits * known, depth)
+
+
+def _first_symbols(text: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` symbols (at most 7) of each suffix as one number."""
+    padded = np.r_[text, np.zeros(count, text.dtype)].astype(np.uint64)
+    key = padded[:len(text)]
+    for i in range(1, count):
+        key = key << np.uint64(9) | padded[i:i + len(text)]
+    return key
 
 
 def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix of ``text`` a number shared by those with the same first ``depth`` symbols.
 
-    Breadth-first backward extension: an interval is extended only from the
-    level that first set its right boundary.
+    Symbol 0 separates strings; the number of a suffix with a 0 among those symbols means nothing
+    and may be that of another.  Breadth-first backward extension: an interval is extended only from
+    the level that first set its right boundary.  The first levels are read off the sorted suffixes.
     """
-    n = len(text)
+    n, level = len(text), min(7, depth)
     order = sorted_suffixes(text, depth)
     place = np.empty(n, dtype=np.int64)
     place[order] = np.arange(n)
     before = text[order - 1]           # the transform: the symbol before each suffix
     back = place[order - 1]            # where that longer suffix stands
-    boundary = np.zeros(n + 1, dtype=bool)
-    boundary[0] = True
-    rows, interval = np.arange(n), np.zeros(n, dtype=np.int64)
-    for _ in range(depth):
+    begins = _first_symbols(text, level)[order]
+    boundary = np.r_[True, begins[1:] != begins[:-1], True]
+    shorter = begins >> np.uint64(9)
+    fresh = boundary[1:] & np.r_[shorter[1:] == shorter[:-1], level == 1]
+    interval = np.cumsum(boundary[:n]) - 1
+    rows = np.flatnonzero(fresh[np.flatnonzero(boundary[1:])][interval])
+    interval = interval[rows]
+    slot = np.empty(n, dtype=np.int64)
+    for _ in range(level, depth):
+        inside = before[rows] != 0
+        rows, interval = rows[inside], interval[inside]
         if not len(rows):
             break
         longer = back[rows]
-        key = np.argsort(longer)
+        if len(rows) > n >> 5:
+            slot[:] = -1
+            slot[longer] = np.arange(len(rows))
+            key = slot[slot >= 0]
+        else:
+            key = np.argsort(longer)
         longer, source, symbol = longer[key], interval[key], before[rows[key]]
         new = np.r_[True, (source[1:] != source[:-1]) | (symbol[1:] != symbol[:-1])]
         group = np.cumsum(new) - 1

@@ -100,6 +100,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def equal_span_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """``span_hashes`` of all runs of ``length`` values, by their starts."""
+    up, down = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:len(values)], dtype=np.uint64, out=sums[1:])
+    h = sums[length:] - sums[:-length]
+    h *= down[:len(h)]
+    h += np.uint64(length)
+    return mix(h)
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A fixed random 64-bit value for each byte, to be hashed by ``span_hashes``."""
     return _BYTE_VALUES[data]
