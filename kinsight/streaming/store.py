@@ -41,7 +41,10 @@ _LOG_SCHEMA = T.StructType([
 
 
 class Rewrite(NamedTuple):
-    """New rows of the buckets ``changed`` of a table dealt by ``key`` into ``of`` buckets."""
+    """New rows of the buckets ``changed`` of a table dealt by ``key`` into ``of`` buckets.
+
+    Rows with a column ``_bucket`` already lie together by bucket and are written as they lie.
+    """
 
     rows: DataFrame
     key: str
@@ -173,9 +176,10 @@ class SnapshotStore:
             part_paths[table] = [path]
         for table, new in (buckets or {}).items():
             path = f"{self.root}/{table}/_version={self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
-            # one file for a small bucket, several for a large one
-            (new.rows.withColumn("_bucket", bucket(new.key, new.of)).hint("rebalance", "_bucket")
-             .write.partitionBy("_bucket").parquet(path))
+            rows = new.rows
+            if "_bucket" not in rows.columns:  # one file for a small bucket, several for a large one
+                rows = rows.withColumn("_bucket", bucket(new.key, new.of)).hint("rebalance", "_bucket")
+            rows.write.partitionBy("_bucket").parquet(path)
             bucket_paths[table] = {"path": path, "of": new.of, "changed": new.changed}
         version = self.version() + 1
         row = (version, batch_key, json.dumps(snap_paths), json.dumps(part_paths), json.dumps(bucket_paths))

@@ -46,6 +46,7 @@ SCHEMAS = {
     "most_visited_pages": T.StructType([T.StructField(c, _L) for c in ("page_id", "n_visits", "n_users")]),
 }
 BUCKET_KEYS = {"user_page_stats": "user_id", "page_stats": "page_id", "pages_per_user": "user_id", "top_page_per_user": "user_id"}
+PIECES = 4  # a large bucket is merged and written by up to so many tasks
 LEDGER = T.StructType([T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
 
 
@@ -99,19 +100,16 @@ class VisitStatsStore(SnapshotStore):
             dealt_alike = self.bucket_paths(name)[0] == self.buckets
             return self.bucketed(name, SCHEMAS[name], changed[name] if dealt_alike else None)
 
-        delta = (new.groupBy(*PAIR)
-                 .agg(F.count(F.lit(1)).alias("n_visits"), F.sum("dwell").alias("total_dwell")))
-        if self.tables == ("user_page_stats",):
-            flagged = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            flagged = (delta.join(old("user_page_stats").select(*PAIR, F.lit(False).alias("_known")), PAIR, "left")
-                       .withColumn("_fresh", F.col("_known").isNull().cast("long"))
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = (old("user_page_stats").unionByName(flagged.select(*SCHEMAS["user_page_stats"].names))
-                 .groupBy(*PAIR)
-                 .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell")))
+        # stored pairs and new visits meet in one shuffle, which also brings a bucket's rows together for writing
+        added = new.select(*PAIR, F.lit(1).cast("long").alias("n_visits"), F.col("dwell").alias("total_dwell"), F.lit(1).cast("long").alias("_added"))
+        merged = (old("user_page_stats").withColumn("_added", F.lit(0).cast("long")).unionByName(added)
+                  .withColumns({"_bucket": bucket("user_id", self.buckets), "_piece": bucket("page_id", PIECES)})
+                  .repartition("_bucket", "_piece").groupBy("_bucket", "_piece", *PAIR)
+                  .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell"), F.sum("_added").alias("_added")))
         if len(self.tables) > 1:
-            stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = merged.select(*SCHEMAS["user_page_stats"].names, "_bucket").sortWithinPartitions("_bucket", *PAIR)  # packs better
+        flagged = merged.where("_added > 0").select(*PAIR, F.col("_added").alias("n_visits"), (F.col("_added") == F.col("n_visits")).cast("long").alias("_fresh"))
 
         def pages(stored: DataFrame) -> DataFrame:
             fresh = flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("_fresh").alias("n_users"))
@@ -124,7 +122,7 @@ class VisitStatsStore(SnapshotStore):
         def top_pages(stored: DataFrame) -> DataFrame:
             seen_now = flagged.select("user_id").distinct()
             return (stored.join(seen_now, "user_id", "left_anti")
-                    .unionByName(V.top_page_per_user(stats.join(seen_now, "user_id", "left_semi"), self.more_than)))
+                    .unionByName(V.top_page_per_user(merged.select(*SCHEMAS["user_page_stats"].names).join(seen_now, "user_id", "left_semi"), self.more_than)))
 
         keyed = {"user_page_stats": lambda _: stats, "page_stats": pages, "pages_per_user": users, "top_page_per_user": top_pages}
         single = {
@@ -137,7 +135,7 @@ class VisitStatsStore(SnapshotStore):
                         buckets={name: Rewrite(keyed[name](old(name)), BUCKET_KEYS[name], self.buckets, changed[name])
                                  for name in self.tables if name in keyed})
         finally:
-            for df in (new, flagged, stats):
+            for df in (new, merged):
                 df.unpersist()
         self.compact("ledger", LEDGER)
         return True

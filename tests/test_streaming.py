@@ -206,3 +206,21 @@ def test_table_stored_as_one_snapshot_is_dealt_into_buckets(spark, visits, tmp_p
     store.commit("early", snapshots={"user_page_stats": V.user_page_stats(early)}, parts={"ledger": early.select("log_file", "line_no").distinct()})
     merge_in_landing_order(spark, late, store)
     assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+
+
+def test_merge_deals_stored_pairs_once(spark, visits, tmp_path, monkeypatch, capsys):
+    """The shuffle that adds new visits to stored pairs also brings each bucket's rows together for writing."""
+    store = VisitStatsStore(spark, str(tmp_path / "store"), tables=("user_page_stats",))
+    commit, written = store.commit, []
+
+    def looked_at(key, **what):
+        rewrite = what["buckets"]["user_page_stats"]
+        rewrite.rows.explain()
+        written.append("_bucket" in rewrite.rows.columns)
+        return commit(key, **what)
+
+    monkeypatch.setattr(store, "commit", looked_at)
+    merge_in_landing_order(spark, visits, store)
+    assert written == [True] * 3
+    assert "Exchange hashpartitioning(user_id" not in capsys.readouterr().out
+    assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
