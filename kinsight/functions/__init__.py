@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def spread_on(df: DataFrame, keys: list[str], parts_per_split: int = 16) -> DataFrame:
+    """``df``, read straight from files, dealt by ``keys`` into a number of partitions that grows with the files.
+
+    A task that holds its rows in memory then holds about as many in a large table as in a small one.
+    """
+    return df.repartition(df.rdd.getNumPartitions() * parts_per_split, *keys)
+
+
 def dedupe_on(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys`` value, for keys that are nearly unique.
 

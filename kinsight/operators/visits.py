@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinsight.functions import dedupe_on
+from kinsight.functions import dedupe_on, spread_on
 
 DELIVERY_KEY = ["log_file", "line_no"]
 
@@ -65,10 +65,11 @@ def distinct_pages_per_user(visits: DataFrame) -> DataFrame:
     """Exact number of distinct pages per user.
 
     Copies and repeat visits cannot change a distinct count, so no
-    de-duplication by delivery is needed: a partial aggregate on
-    ``(user_id, page_id)`` collapses them before the first shuffle.
+    de-duplication by delivery is needed.  Most pairs occur once, so they are
+    shuffled first: collapsing them before would hold nearly all rows of a
+    file split in memory.
     """
-    pairs = visits.select("user_id", "page_id").distinct()
+    pairs = spread_on(visits.select("user_id", "page_id"), ["user_id", "page_id"]).distinct()
     return pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_pages"))
 
 

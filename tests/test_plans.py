@@ -49,3 +49,9 @@ def test_thresholds_are_pushed_to_the_scan(spark):
     people = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "people")
     plan = _plan(L.roots(people))
     assert "PushedFilters: [IsNull(mother_id)]" in plan
+
+
+def test_pairs_are_shuffled_before_they_collapse(spark):
+    plan = _plan(visit_jobs.distinct_pages_per_user_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    tree = plan.split("\n\n")[0]
+    assert "Exchange" in tree and tree.rindex("Exchange") > tree.rindex("HashAggregate")
