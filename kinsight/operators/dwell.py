@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.functions import dedupe_on
+from kinsight.functions import spread_on
 
 SKETCH_SIZE = 1000  # ranks are off by about 0.35 points at the most in 99 of 100 pages; up to about this many visits count exactly
 
@@ -19,7 +19,8 @@ def daily_dwell(visits: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     in the table, with 0 in ``n_dwell`` if it has no others.
     """
     day = F.to_date(F.from_utc_timestamp(F.to_utc_timestamp("landed_at", F.current_timezone()), "UTC"))
-    once = dedupe_on(visits.select("log_file", "line_no", "page_id", "dwell", "landed_at"), ["log_file", "line_no"])
+    key = ["log_file", "line_no"]
+    once = spread_on(visits.select(*key, "page_id", "dwell", "landed_at"), key).dropDuplicates(key)
     return once.groupBy("page_id", day.alias("day")).agg(
         F.count("dwell").alias("n_dwell"), F.kll_sketch_agg_bigint("dwell", F.lit(sketch_size)).alias("dwell_sketch"))
 

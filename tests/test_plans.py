@@ -55,3 +55,12 @@ def test_pairs_are_shuffled_before_they_collapse(spark):
     plan = _plan(visit_jobs.distinct_pages_per_user_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
     tree = plan.split("\n\n")[0]
     assert "Exchange" in tree and tree.rindex("Exchange") > tree.rindex("HashAggregate")
+
+
+def test_summaries_of_more_file_splits_take_more_tasks(spark):
+    from kinsight.operators.dwell import daily_dwell
+
+    for splits in (2, 5):
+        visits = spark.range(0, 100, 1, splits).selectExpr("'f' as log_file", "int(id) as line_no", "id % 3 as page_id", "id as dwell",
+                                                           "timestamp_seconds(id) as landed_at")
+        assert f"{16 * splits}), REPARTITION_BY_NUM" in _plan(daily_dwell(visits))
