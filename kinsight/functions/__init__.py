@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_on(df: DataFrame, keys: list[str], parts_per_split: int = 16) -> DataFrame:
+UNSORTED_PARTS = 200  # Spark deals rows into at most so many partitions without holding them in memory to sort them
+
+
+def spread_on(df: DataFrame, keys: list[str], parts_per_split: int = 16, least_per_split: int = 4) -> DataFrame:
     """``df``, read straight from files, dealt by ``keys`` into a number of partitions that grows with the files.
 
     A task that holds its rows in memory then holds about as many in a large table as in a small one.
+    More than ``UNSORTED_PARTS`` partitions would make the reading tasks hold all rows of their split instead,
+    so that number is passed only once there would be fewer than ``least_per_split`` partitions a split.
     """
-    return df.repartition(df.rdd.getNumPartitions() * parts_per_split, *keys)
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(max(min(splits * parts_per_split, UNSORTED_PARTS), splits * least_per_split), *keys)
 
 
 def dedupe_on(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -64,3 +64,10 @@ def test_summaries_of_more_file_splits_take_more_tasks(spark):
         visits = spark.range(0, 100, 1, splits).selectExpr("'f' as log_file", "int(id) as line_no", "id % 3 as page_id", "id as dwell",
                                                            "timestamp_seconds(id) as landed_at")
         assert f"{16 * splits}), REPARTITION_BY_NUM" in _plan(daily_dwell(visits))
+
+
+def test_reading_tasks_need_not_sort_the_rows_they_deal(spark):
+    """Many splits share 200 partitions, which Spark writes without holding a split in memory; very many take 4 each."""
+    from kinsight.functions import spread_on
+
+    assert [spread_on(spark.range(0, 100, 1, splits), ["id"]).rdd.getNumPartitions() for splits in (5, 13, 30, 60)] == [80, 200, 200, 240]
