@@ -122,18 +122,22 @@ class SnapshotStore:
         return True
 
     # -- reading ------------------------------------------------------------
+    def _empty(self, schema: T.StructType) -> DataFrame:
+        """No rows; the limit lets Spark drop joins and unions with them from a plan."""
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def snapshot(self, table: str, schema: T.StructType) -> DataFrame:
         """Current snapshot of ``table`` (empty with ``schema`` if never written)."""
         path = self.snapshot_path(table)
         if path is None:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed parts of an append-only ``table``."""
         paths = self.part_paths(table)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def bucketed(self, table: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
@@ -148,7 +152,7 @@ class SnapshotStore:
         for n in live if only is None else live.keys() & set(only):
             folders.setdefault(live[n], []).append(n)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         dealt = T.StructType([*schema, T.StructField("_version", T.StringType()), T.StructField("_bucket", T.IntegerType())])
         current = reduce(or_, ((F.col("_version") == path.rsplit("=", 1)[1]) & F.col("_bucket").isin(sorted(held))
                                for path, held in folders.items()))

@@ -16,7 +16,7 @@ stored table adds exactly one user to its page and one page to its user.
 
 The tables with a row per user or page are dealt into buckets by a hash of their
 first column.  A merge reads and rewrites only the buckets that hold a user or
-page of the batch.  The two tables with a single answer are written anew.
+page of the batch, lines delivered again included.  The two tables with a single answer are written anew.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ SCHEMAS = {
     "most_visited_pages": T.StructType([T.StructField(c, _L) for c in ("page_id", "n_visits", "n_users")]),
 }
 BUCKET_KEYS = {"user_page_stats": "user_id", "page_stats": "page_id", "pages_per_user": "user_id", "top_page_per_user": "user_id"}
-PIECES = 4  # a large bucket is merged and written by up to so many tasks
+PIECES = 3  # a large bucket is merged and written by up to so many tasks
 LEDGER = T.StructType([T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
 
 
@@ -77,69 +77,93 @@ class VisitStatsStore(SnapshotStore):
         return read(name, SCHEMAS[name])
 
     def merge(self, batch_key: str, visits: DataFrame) -> bool:
-        """Merge one batch of visit rows; returns False if it holds no line that is new.
+        """Merge one batch of visit rows, read straight from files; returns False if it holds no line that is new.
 
         Only the ledger of merged lines decides what is new.  ``batch_key`` is a
         label in the commit log and may repeat.
         """
-        seen = self.appended("ledger", LEDGER)
-        first, last = visits.agg(F.min("log_file"), F.max("log_file")).first()
-        if first is not None:  # spares reading what the ledger holds of other files
-            seen = seen.where(F.col("log_file").between(first, last))
-        cols = ["user_id", "page_id", "dwell", *KEY]
-        new = keys_not_seen(visits.select(*cols), seen, KEY).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = dict(zip(("user_id", "page_id"), new.agg(*(F.collect_set(bucket(c, self.buckets)) for c in PAIR)).first(), strict=True))
-        if not touched["user_id"]:
-            new.unpersist()
+        lines = visits.select("user_id", "page_id", "dwell", *KEY)
+        met = lines.agg(F.min("log_file"), F.max("log_file"), *(F.collect_set(bucket(c, self.buckets)).alias(c) for c in PAIR)).first()
+        new, checked = self._not_merged(lines, met[0], met[1])
+        if new.isEmpty():
+            checked.unpersist()
             return False
-        changed = {name: sorted(touched[key]) if self.bucket_paths(name)[0] == self.buckets else list(range(self.buckets))
-                   for name, key in BUCKET_KEYS.items()}
+        alike = {name: self.bucket_paths(name)[0] == self.buckets for name in BUCKET_KEYS}
+        by_user = [name for name in self.tables if BUCKET_KEYS.get(name) == "user_id"]
+        every = list(range(self.buckets))
+        users_met = sorted(met["user_id"]) if all(alike[name] for name in by_user) else every
+        changed = dict.fromkeys(by_user, users_met) | {"page_stats": sorted(met["page_id"]) if alike["page_stats"] else every}
 
         def old(name: str) -> DataFrame:
             """Stored rows of the buckets to rewrite."""
-            dealt_alike = self.bucket_paths(name)[0] == self.buckets
-            return self.bucketed(name, SCHEMAS[name], changed[name] if dealt_alike else None)
-
-        # stored pairs and new visits meet in one shuffle, which also brings a bucket's rows together for writing
-        added = new.select(*PAIR, F.lit(1).cast("long").alias("n_visits"), F.col("dwell").alias("total_dwell"), F.lit(1).cast("long").alias("_added"))
-        merged = (old("user_page_stats").withColumn("_added", F.lit(0).cast("long")).unionByName(added)
-                  .withColumns({"_bucket": bucket("user_id", self.buckets), "_piece": bucket("page_id", PIECES)})
-                  .repartition("_bucket", "_piece").groupBy("_bucket", "_piece", *PAIR)
-                  .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell"), F.sum("_added").alias("_added")))
-        if len(self.tables) > 1:
-            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = merged.select(*SCHEMAS["user_page_stats"].names, "_bucket").sortWithinPartitions("_bucket", *PAIR)  # packs better
-        flagged = merged.where("_added > 0").select(*PAIR, F.col("_added").alias("n_visits"), (F.col("_added") == F.col("n_visits")).cast("long").alias("_fresh"))
-
-        def pages(stored: DataFrame) -> DataFrame:
-            fresh = flagged.groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("_fresh").alias("n_users"))
-            return stored.unionByName(fresh).groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("n_users").alias("n_users"))
-
-        def users(stored: DataFrame) -> DataFrame:
-            fresh = flagged.groupBy("user_id").agg(F.sum("_fresh").alias("n_pages"))
-            return stored.unionByName(fresh).groupBy("user_id").agg(F.sum("n_pages").alias("n_pages"))
-
-        def top_pages(stored: DataFrame) -> DataFrame:
-            seen_now = flagged.select("user_id").distinct()
-            return (stored.join(seen_now, "user_id", "left_anti")
-                    .unionByName(V.top_page_per_user(merged.select(*SCHEMAS["user_page_stats"].names).join(seen_now, "user_id", "left_semi"), self.more_than)))
-
-        keyed = {"user_page_stats": lambda _: stats, "page_stats": pages, "pages_per_user": users, "top_page_per_user": top_pages}
-        single = {
-            "top_user": lambda: V.top_user_by_distinct_pages(users(self.table("pages_per_user"))),
-            "most_visited_pages": lambda: V.most_visited_pages(pages(self.table("page_stats")), self.min_users),
-        }
+            return self.bucketed(name, SCHEMAS[name], changed[name] if alike[name] else None)
+
+        merged = self._merged_pairs(old("user_page_stats"), new, visits.rdd.getNumPartitions())
+        kept = [checked]
+
+        def keep(rows: DataFrame, uses: int) -> DataFrame:
+            if uses > 1:
+                kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+            return rows
+
+        merged = keep(merged, len(self.tables))
+        pairs = merged.select(*SCHEMAS["user_page_stats"].names)
+        rewritten = {"user_page_stats": pairs.withColumn("_bucket", bucket("user_id", self.buckets)).sortWithinPartitions("_bucket", *PAIR)}  # packs better
+        answers = {}
+        # the pairs of a user's bucket are all at hand, those of a page's bucket are not
+        if "top_page_per_user" in self.tables:
+            rewritten["top_page_per_user"] = V.top_page_per_user(pairs, self.more_than)
+        if "pages_per_user" in self.tables:
+            users = rewritten["pages_per_user"] = keep(V.pages_per_user_from_stats(pairs), 1 + ("top_user" in self.tables))
+            if "top_user" in self.tables:
+                answers["top_user"] = V.top_user_by_distinct_pages(users.unionByName(self._others("pages_per_user", users_met)))
+        if "page_stats" in self.tables:
+            fresh = (merged.where("_added > 0").groupBy("page_id")
+                     .agg(F.sum("_added").alias("n_visits"), F.count_if(F.col("_added") == F.col("n_visits")).alias("n_users")))
+            pages = rewritten["page_stats"] = keep(
+                old("page_stats").unionByName(fresh).groupBy("page_id").agg(F.sum("n_visits").alias("n_visits"), F.sum("n_users").alias("n_users")),
+                1 + ("most_visited_pages" in self.tables))
+            if "most_visited_pages" in self.tables:
+                answers["most_visited_pages"] = V.most_visited_pages(pages.unionByName(self._others("page_stats", changed["page_stats"])), self.min_users)
         try:
-            self.commit(batch_key, snapshots={name: single[name]() for name in self.tables if name in single},
-                        parts={"ledger": new.select(*KEY)},
-                        buckets={name: Rewrite(keyed[name](old(name)), BUCKET_KEYS[name], self.buckets, changed[name])
-                                 for name in self.tables if name in keyed})
+            self.commit(batch_key, snapshots=answers, parts={"ledger": new.select(*KEY)},
+                        buckets={name: Rewrite(rows, BUCKET_KEYS[name], self.buckets, changed[name]) for name, rows in rewritten.items()})
         finally:
-            for df in (new, merged):
+            for df in kept:
                 df.unpersist()
         self.compact("ledger", LEDGER)
         return True
 
+    def _not_merged(self, lines: DataFrame, first: str | None, last: str | None) -> tuple[DataFrame, DataFrame]:
+        """``lines`` without those merged before, and the part of them that had to be looked up, persisted.
+
+        Only lines of files that the ledger names are looked up; the others stay where they are.  Copies may remain.
+        """
+        seen = self.appended("ledger", LEDGER).where(F.col("log_file").between(first, last))
+        names = F.broadcast(seen.select("log_file").distinct())  # one row a file
+        checked = keys_not_seen(lines.join(names, "log_file", "left_semi"), seen, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        return lines.join(names, "log_file", "left_anti").unionByName(checked), checked
+
+    def _merged_pairs(self, stored: DataFrame, new: DataFrame, splits: int) -> DataFrame:
+        """Stored pairs with the new lines added, each line once; ``_added`` counts a pair's new lines.
+
+        Copies of a line name the same user and page, so one shuffle brings together copies, pairs and the rows
+        of a bucket.  Its number of tasks grows with the file splits, up to ``PIECES`` a bucket.
+        """
+        cells = self.buckets * PIECES
+        tasks = min(cells, 8 * (splits + stored.rdd.getNumPartitions()))
+        cell = bucket("user_id", self.buckets) * PIECES + bucket("page_id", PIECES)
+        line = new.select(*PAIR, *KEY, F.lit(1).cast("long").alias("n_visits"), F.col("dwell").alias("total_dwell"), F.lit(1).cast("long").alias("_added"))
+        return (stored.withColumn("_added", F.lit(0).cast("long")).unionByName(line, allowMissingColumns=True)
+                .withColumn("_task", F.floor(cell * tasks / cells).cast("int")).repartitionById(tasks, "_task")
+                .dropDuplicates(["_task", *PAIR, *KEY, "_added"]).groupBy("_task", *PAIR)
+                .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell"), F.sum("_added").alias("_added")))
+
+    def _others(self, name: str, changed: list[int]) -> DataFrame:
+        """Stored rows of the buckets that are not ``changed``."""
+        others = sorted(set(range(self.buckets)) - set(changed))
+        return self.bucketed(name, SCHEMAS[name], others) if others else self._empty(SCHEMAS[name])
+
 
 def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitStatsStore,
                            days_per_batch: int = 1) -> VisitStatsStore:

@@ -224,3 +224,34 @@ def test_merge_deals_stored_pairs_once(spark, visits, tmp_path, monkeypatch, cap
     assert written == [True] * 3
     assert "Exchange hashpartitioning(user_id" not in capsys.readouterr().out
     assert rows(store.table("user_page_stats")) == rows(V.user_page_stats(visits))
+
+
+@pytest.mark.parametrize("tables", [
+    ("pages_per_user", "top_user"),
+])
+def test_lines_of_new_files_are_shuffled_once(spark, visits, tmp_path, monkeypatch, capsys, tables):
+    """Copies, pairs and buckets come together in one shuffle, with no look-up of lines or users beside it."""
+    store = VisitStatsStore(spark, str(tmp_path / "store"), min_users=1, tables=("user_page_stats", *tables))
+    commit = store.commit
+
+    def looked_at(key, **what):
+        for df in [*what["snapshots"].values(), *(rewrite.rows for rewrite in what["buckets"].values())]:
+            df.explain()
+        return commit(key, **what)
+
+    monkeypatch.setattr(store, "commit", looked_at)
+    assert store.merge("all", visits)
+    plans = capsys.readouterr().out
+    assert "shufflepartitionidpassthrough" in plans
+    assert "hashpartitioning(log_file" not in plans
+    assert "LeftAnti" not in plans
+
+
+def test_table_added_to_a_store_counts_earlier_visits(spark, visits, tmp_path):
+    root = str(tmp_path / "store")
+    early, late = visits.where("landed_at < '2026-03-05'"), visits.where("landed_at >= '2026-03-05'")
+    VisitStatsStore(spark, root, tables=("user_page_stats",)).merge("early", early)
+    store = VisitStatsStore(spark, root, tables=("user_page_stats", "pages_per_user", "top_page_per_user"))
+    store.merge("late", late)
+    assert rows(store.table("pages_per_user")) == rows(V.distinct_pages_per_user(visits))
+    assert rows(store.table("top_page_per_user")) == rows(V.top_page_per_user(V.user_page_stats(visits)))
