@@ -228,6 +228,7 @@ def test_merge_deals_stored_pairs_once(spark, visits, tmp_path, monkeypatch, cap
 
 @pytest.mark.parametrize("tables", [
     ("pages_per_user", "top_user"),
+    ("pages_per_user",),
     ("top_page_per_user",),
 ])
 def test_lines_of_new_files_are_shuffled_once(spark, visits, tmp_path, monkeypatch, capsys, tables):
