@@ -228,6 +228,7 @@ def test_merge_deals_stored_pairs_once(spark, visits, tmp_path, monkeypatch, cap
 
 @pytest.mark.parametrize("tables", [
     ("pages_per_user", "top_user"),
+    ("page_stats", "most_visited_pages"),
     ("pages_per_user",),
     ("top_page_per_user",),
 ])
