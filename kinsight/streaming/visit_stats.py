@@ -47,6 +47,7 @@ SCHEMAS = {
 }
 BUCKET_KEYS = {"user_page_stats": "user_id", "page_stats": "page_id", "pages_per_user": "user_id", "top_page_per_user": "user_id"}
 PIECES = 3  # a large bucket is merged and written by up to so many tasks
+FILE_GROUPS = 2 ** 14  # files are told apart by so many groups when copies are looked for
 LEDGER = T.StructType([T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
 
 
@@ -98,7 +99,7 @@ class VisitStatsStore(SnapshotStore):
             """Stored rows of the buckets to rewrite."""
             return self.bucketed(name, SCHEMAS[name], changed[name] if alike[name] else None)
 
-        merged = self._merged_pairs(old("user_page_stats"), new, visits.rdd.getNumPartitions())
+        merged = self._merged_pairs(old("user_page_stats"), new, _groups_with_copies(lines), visits.rdd.getNumPartitions())
         kept = [checked]
 
         def keep(rows: DataFrame, uses: int) -> DataFrame:
@@ -144,20 +145,27 @@ class VisitStatsStore(SnapshotStore):
         checked = keys_not_seen(lines.join(names, "log_file", "left_semi"), seen, KEY).persist(StorageLevel.MEMORY_AND_DISK)
         return lines.join(names, "log_file", "left_anti").unionByName(checked), checked
 
-    def _merged_pairs(self, stored: DataFrame, new: DataFrame, splits: int) -> DataFrame:
+    def _merged_pairs(self, stored: DataFrame, new: DataFrame, copied: list[int], splits: int) -> DataFrame:
         """Stored pairs with the new lines added, each line once; ``_added`` counts a pair's new lines.
 
         Copies of a line name the same user and page, so one shuffle brings together copies, pairs and the rows
-        of a bucket.  Its number of tasks grows with the file splits, up to ``PIECES`` a bucket.
+        of a bucket.  Only lines of the file groups ``copied`` take their file name and number along, which are
+        most of a line's bytes.  The number of tasks grows with the file splits, up to ``PIECES`` a bucket.
         """
         cells = self.buckets * PIECES
         tasks = min(cells, 8 * (splits + stored.rdd.getNumPartitions()))
         cell = bucket("user_id", self.buckets) * PIECES + bucket("page_id", PIECES)
-        line = new.select(*PAIR, *KEY, F.lit(1).cast("long").alias("n_visits"), F.col("dwell").alias("total_dwell"), F.lit(1).cast("long").alias("_added"))
-        return (stored.withColumn("_added", F.lit(0).cast("long")).unionByName(line, allowMissingColumns=True)
+        one = F.lit(1).cast("long")
+        line = (new.withColumn("_copied", bucket("log_file", FILE_GROUPS).isin(copied))
+                .select(*PAIR, F.col("dwell").alias("total_dwell"), one.alias("n_visits"), one.alias("_added"), "_copied",
+                        *(F.when(F.col("_copied"), F.col(c)).alias(c) for c in KEY)))
+        sums = ["n_visits", "total_dwell", "_added"]
+        return (stored.select(*PAIR, "total_dwell", "n_visits", F.lit(0).cast("long").alias("_added"), F.lit(False).alias("_copied"))
+                .unionByName(line, allowMissingColumns=True)
                 .withColumn("_task", F.floor(cell * tasks / cells).cast("int")).repartitionById(tasks, "_task")
-                .dropDuplicates(["_task", *PAIR, *KEY, "_added"]).groupBy("_task", *PAIR)
-                .agg(F.sum("n_visits").alias("n_visits"), F.sum("total_dwell").alias("total_dwell"), F.sum("_added").alias("_added")))
+                .groupBy("_task", *PAIR, "_copied", *KEY)
+                .agg(*(F.when(F.col("_copied"), F.max(c)).otherwise(F.sum(c)).alias(c) for c in sums))
+                .groupBy("_task", *PAIR).agg(*(F.sum(c).alias(c) for c in sums)))
 
     def _others(self, name: str, changed: list[int]) -> DataFrame:
         """Stored rows of the buckets that are not ``changed``."""
@@ -165,6 +173,17 @@ class VisitStatsStore(SnapshotStore):
         return self.bucketed(name, SCHEMAS[name], others) if others else self._empty(SCHEMAS[name])
 
 
+def _groups_with_copies(lines: DataFrame) -> list[int]:
+    """The groups of files, of ``FILE_GROUPS``, in which ``lines`` may hold a line more than once; no other group does.
+
+    Each number ticks off 64 lines of a file, so few rows are shuffled.  Files whose names hash alike only look copied.
+    """
+    ticks = (lines.groupBy(F.xxhash64("log_file").alias("_file"), F.shiftright("line_no", 6).alias("_lines"))
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, line_no & 63)")).alias("ticked")))
+    copied = ticks.where(F.col("n") > F.coalesce(F.bit_count("ticked"), F.lit(0)))
+    return [r[0] for r in copied.select(F.pmod("_file", F.lit(FILE_GROUPS)).cast("int")).distinct().collect()]
+
+
 def merge_in_landing_order(spark: SparkSession, visits: DataFrame, store: VisitStatsStore,
                            days_per_batch: int = 1) -> VisitStatsStore:
     """Merge ``visits`` into ``store`` in landing order, ``days_per_batch`` days at a time.

@@ -13,7 +13,8 @@ from kinsight.operators import visits as V
 from kinsight.sources.tables import KIN_QUESTIONS, PAGE_VISITS, PEOPLE, VISIT_LOG_LINES
 from kinsight.streaming.ingest_stream import VisitIngestStore, start_visit_ingest_stream
 from kinsight.streaming.kin_stream import KinAnswerStore, start_kin_answer_stream
-from kinsight.streaming.visit_stats import VisitStatsStore, merge_in_landing_order, start_visit_stats_stream
+from kinsight.streaming.store import bucket
+from kinsight.streaming.visit_stats import FILE_GROUPS, VisitStatsStore, merge_in_landing_order, start_visit_stats_stream
 from tests.conftest import rows
 
 
@@ -258,3 +259,20 @@ def test_table_added_to_a_store_counts_earlier_visits(spark, visits, tmp_path):
     store.merge("late", late)
     assert rows(store.table("pages_per_user")) == rows(V.distinct_pages_per_user(visits))
     assert rows(store.table("top_page_per_user")) == rows(V.top_page_per_user(V.user_page_stats(visits)))
+
+
+def test_only_lines_of_files_with_copies_take_their_name_along(spark, tmp_path, monkeypatch):
+    """One line of g2 comes twice, as the last of its 64; g1 and g3 hold no copy, only visits that look alike."""
+    log = [(1, 10, 5, name, n, _at(1)) for name in ("g1", "g2", "g3") for n in range(1, 201)]
+    visits = spark.createDataFrame([*log, (1, 10, 5, "g2", 127, _at(4))], PAGE_VISITS)
+    store = VisitStatsStore(spark, str(tmp_path / "store"), min_users=1)
+    merged_pairs, copied = store._merged_pairs, []
+
+    def looked_at(stored, new, groups, splits):
+        copied.extend(groups)
+        return merged_pairs(stored, new, groups, splits)
+
+    monkeypatch.setattr(store, "_merged_pairs", looked_at)
+    assert store.merge("all", visits)
+    assert copied == [r[0] for r in visits.where("log_file = 'g2'").select(bucket("log_file", FILE_GROUPS)).distinct().collect()]
+    assert rows(store.table("user_page_stats")) == [(1, 10, 600, 3000)]
