@@ -38,6 +38,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("parts", T.StringType()),
     T.StructField("buckets", T.StringType()),
 ])
+CODEC = "zstd"  # a quarter smaller than Spark's default, and as fast to write
 
 
 class Rewrite(NamedTuple):
@@ -172,18 +173,18 @@ class SnapshotStore:
         snap_paths, part_paths, bucket_paths = {}, {}, {}
         for table, df in (snapshots or {}).items():
             path = self.new_path(table)
-            df.write.parquet(path)
+            df.write.parquet(path, compression=CODEC)
             snap_paths[table] = path
         for table, df in (parts or {}).items():
             path = self.new_path(table)
-            df.write.parquet(path)
+            df.write.parquet(path, compression=CODEC)
             part_paths[table] = [path]
         for table, new in (buckets or {}).items():
             path = f"{self.root}/{table}/_version={self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
             rows = new.rows
             if "_bucket" not in rows.columns:  # one file for a small bucket, several for a large one
                 rows = rows.withColumn("_bucket", bucket(new.key, new.of)).hint("rebalance", "_bucket")
-            rows.write.partitionBy("_bucket").parquet(path)
+            rows.write.partitionBy("_bucket").parquet(path, compression=CODEC)
             bucket_paths[table] = {"path": path, "of": new.of, "changed": new.changed}
         version = self.version() + 1
         row = (version, batch_key, json.dumps(snap_paths), json.dumps(part_paths), json.dumps(bucket_paths))

@@ -276,3 +276,10 @@ def test_only_lines_of_files_with_copies_take_their_name_along(spark, tmp_path,
     assert store.merge("all", visits)
     assert copied == [r[0] for r in visits.where("log_file = 'g2'").select(bucket("log_file", FILE_GROUPS)).distinct().collect()]
     assert rows(store.table("user_page_stats")) == [(1, 10, 600, 3000)]
+
+
+def test_stored_tables_are_packed_tightly(spark, visits, tmp_path):
+    store = VisitStatsStore(spark, str(tmp_path / "store"), min_users=1)
+    merge_in_landing_order(spark, visits, store)
+    files = list((tmp_path / "store").rglob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files if f.is_file())
